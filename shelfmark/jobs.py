@@ -12,9 +12,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmark.operators.normalize import normalize_volumes as _normalize
+from shelfmark.operators.reject import reject_rows as _reject_rows
 from shelfmark.plans import catalog_analysis as ca
+from shelfmark.plans import ingest as _ingest
 from shelfmark.plans import reports as rp
+from shelfmark.session import join_path, run_folder
 from shelfmark.sources.catalog import catalog_scan as _scan
+from shelfmark.sources.pages import page_items as _page_items
 from shelfmark.sources.tables import read_table, table_path
 
 
@@ -177,3 +182,49 @@ def run_report(spark, tables_dir, name: str = "top_rated_prolific_publisher"):
     return rp.run_report(books(spark, tables_dir), name)
 
 
+
+
+# ---------------------------------------------------------------- loads
+
+
+def normalize_volumes(spark, tables_dir):
+    return _normalize(read_table(spark, tables_dir, "volumes"))
+
+
+def reject_rows(spark, tables_dir):
+    """Refused landed rows, written to a quarantine table and read back."""
+    out = join_path(run_folder(spark, "reject_rows"), "quarantine")
+    _reject_rows(read_table(spark, tables_dir, "volumes")).write.parquet(out)
+    return spark.read.schema(_ingest.QUARANTINE_SCHEMA).parquet(out)
+
+
+def catalog_upsert(spark, tables_dir):
+    """Apply all landed volumes to the catalog; writes quarantine and a new snapshot."""
+    result = _ingest.load_volumes(books(spark, tables_dir), read_table(spark, tables_dir, "volumes"))
+    return _ingest.write_load(result, run_folder(spark, "catalog_upsert"))
+
+
+def page_items(spark, tables_dir):
+    return _page_items(read_table(spark, tables_dir, "result_pages"))
+
+
+def ingest_pages_to_catalog(spark, tables_dir):
+    """The whole load from stored result pages; writes quarantine and a new snapshot."""
+    result = _ingest.load_pages(books(spark, tables_dir), read_table(spark, tables_dir, "result_pages"))
+    return _ingest.write_load(result, run_folder(spark, "ingest_pages_to_catalog"))
+
+
+def resume_ingest_after_stop(spark, tables_dir):
+    """Load-by-load ingest with durable progress in a fresh state folder."""
+    return _ingest.resume_ingest(
+        spark,
+        books(spark, tables_dir),
+        read_table(spark, tables_dir, "volumes"),
+        run_folder(spark, "resume_ingest"),
+    )
+
+
+def catalog_snapshot_diff(spark, tables_dir):
+    b = books(spark, tables_dir)
+    new = _ingest.load_volumes(b, read_table(spark, tables_dir, "volumes")).catalog
+    return _ingest.snapshot_diff(b, new)
