@@ -16,6 +16,7 @@ from shelfmark.operators.normalize import normalize_volumes as _normalize
 from shelfmark.operators.reject import reject_rows as _reject_rows
 from shelfmark.plans import catalog_analysis as ca
 from shelfmark.plans import ingest as _ingest
+from shelfmark.plans import load_analysis as la
 from shelfmark.plans import reports as rp
 from shelfmark.session import join_path, run_folder
 from shelfmark.sources.catalog import catalog_scan as _scan
@@ -228,3 +229,60 @@ def catalog_snapshot_diff(spark, tables_dir):
     b = books(spark, tables_dir)
     new = _ingest.load_volumes(b, read_table(spark, tables_dir, "volumes")).catalog
     return _ingest.snapshot_diff(b, new)
+
+
+# ---------------------------------------------------------------- load analyses
+def fetch_plan(spark, tables_dir):
+    return la.fetch_plan(read_table(spark, tables_dir, "search_terms"))
+
+
+def term_fetch_summary(spark, tables_dir):
+    return la.term_fetch_summary(read_table(spark, tables_dir, "result_pages"))
+
+
+def batch_status_summary(spark, tables_dir):
+    return la.batch_status_summary(
+        read_table(spark, tables_dir, "load_batches"),
+        read_table(spark, tables_dir, "result_pages"),
+        read_table(spark, tables_dir, "volumes"),
+    )
+
+
+def search_term_variants(spark, tables_dir):
+    return la.search_term_variants(read_table(spark, tables_dir, "search_terms"))
+
+
+def stale_terms(spark, tables_dir):
+    return la.stale_terms(read_table(spark, tables_dir, "search_terms"), read_table(spark, tables_dir, "result_pages"))
+
+
+def late_volume_rows(spark, tables_dir):
+    return la.late_volume_rows(read_table(spark, tables_dir, "volumes"), read_table(spark, tables_dir, "load_batches"))
+
+
+def new_vs_known_per_batch(spark, tables_dir):
+    return la.new_vs_known_per_batch(read_table(spark, tables_dir, "volumes"), books(spark, tables_dir))
+
+
+def rating_history(spark, tables_dir):
+    return la.rating_history(read_table(spark, tables_dir, "volumes"))
+
+
+def price_history(spark, tables_dir):
+    return la.price_history(read_table(spark, tables_dir, "volumes"))
+
+
+def rating_growth(spark, tables_dir):
+    return la.rating_growth(read_table(spark, tables_dir, "volumes"))
+
+
+def term_book_overlap(spark, tables_dir):
+    return la.term_book_overlap(read_table(spark, tables_dir, "volumes"))
+
+
+def publisher_book_counts(spark, tables_dir):
+    return la.publisher_book_counts(read_table(spark, tables_dir, "volumes"))
+
+
+def author_year_multi_publisher(spark, tables_dir):
+    return la.author_year_multi_publisher(read_table(spark, tables_dir, "volumes"))
