@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.operators.normalize import normalize_volumes as _normalize
 from shelfmark.operators.reject import reject_rows as _reject_rows
 from shelfmark.plans import catalog_analysis as ca
+from shelfmark.plans import graphs as gr
 from shelfmark.plans import ingest as _ingest
 from shelfmark.plans import load_analysis as la
 from shelfmark.plans import reports as rp
@@ -286,3 +287,16 @@ def publisher_book_counts(spark, tables_dir):
 
 def author_year_multi_publisher(spark, tables_dir):
     return la.author_year_multi_publisher(read_table(spark, tables_dir, "volumes"))
+
+
+# ---------------------------------------------------------------- graphs
+def isbn_work_clusters(spark, tables_dir):
+    return gr.isbn_work_clusters(books(spark, tables_dir))
+
+
+def coauthor_components(spark, tables_dir):
+    return gr.coauthor_components(books(spark, tables_dir))
+
+
+def author_rank(spark, tables_dir):
+    return gr.author_rank(books(spark, tables_dir))

@@ -31,3 +31,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
 
 def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
+
+
+class StageWriter:
+    """Cuts lineage by writing intermediate tables under one run folder and reading them back.
+
+    Each stage gets its own numbered sub-folder, so a restarted stage never
+    reads another stage's partial output.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+        self.count = 0
+
+    def __call__(self, df):
+        path = join_path(self.folder, f"stage-{self.count:05d}")
+        self.count += 1
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
