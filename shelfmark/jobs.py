@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmark.operators.normalize import normalize_volumes as _normalize
 from shelfmark.operators.reject import reject_rows as _reject_rows
 from shelfmark.plans import catalog_analysis as ca
+from shelfmark.plans import estimates as es
 from shelfmark.plans import graphs as gr
 from shelfmark.plans import ingest as _ingest
 from shelfmark.plans import load_analysis as la
@@ -300,3 +301,24 @@ def coauthor_components(spark, tables_dir):
 
 def author_rank(spark, tables_dir):
     return gr.author_rank(books(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- estimates and samples
+def approx_distinct_books_per_term(spark, tables_dir):
+    return es.approx_distinct_books_per_term(read_table(spark, tables_dir, "volumes"))
+
+
+def approx_distinct_authors_per_category(spark, tables_dir):
+    return es.approx_distinct_authors_per_category(books(spark, tables_dir))
+
+
+def approx_rating_quantiles(spark, tables_dir):
+    return es.approx_rating_quantiles(books(spark, tables_dir))
+
+
+def approx_top_authors(spark, tables_dir):
+    return es.approx_top_authors(books(spark, tables_dir))
+
+
+def sample_books_by_language(spark, tables_dir):
+    return es.sample_books_by_language(books(spark, tables_dir))
