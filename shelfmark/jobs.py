@@ -16,6 +16,7 @@ from shelfmark.operators.normalize import normalize_volumes as _normalize
 from shelfmark.operators.reject import reject_rows as _reject_rows
 from shelfmark.plans import catalog_analysis as ca
 from shelfmark.plans import estimates as es
+from shelfmark.plans import output as out_
 from shelfmark.plans import graphs as gr
 from shelfmark.plans import ingest as _ingest
 from shelfmark.plans import load_analysis as la
@@ -322,3 +323,15 @@ def approx_top_authors(spark, tables_dir):
 
 def sample_books_by_language(spark, tables_dir):
     return es.sample_books_by_language(books(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- report output
+def export_report(spark, tables_dir, name: str = "prolific_publishers"):
+    """Write a report as a CSV folder with a header row; returns the rows read back."""
+    out = join_path(run_folder(spark, "export_report"), name)
+    return out_.export_csv(rp.run_report(books(spark, tables_dir), name), out)
+
+
+def run_all_reports(spark, tables_dir):
+    """Every report over one cached scan, each written under its name."""
+    return out_.run_all_reports(books(spark, tables_dir), run_folder(spark, "reports"))
