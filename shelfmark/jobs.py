@@ -22,6 +22,7 @@ from shelfmark.plans import ingest as _ingest
 from shelfmark.plans import load_analysis as la
 from shelfmark.plans import reports as rp
 from shelfmark.session import join_path, run_folder
+from shelfmark.streaming import streams as st
 from shelfmark.sources.catalog import catalog_scan as _scan
 from shelfmark.sources.pages import page_items as _page_items
 from shelfmark.sources.tables import read_table, table_path
@@ -335,3 +336,31 @@ def export_report(spark, tables_dir, name: str = "prolific_publishers"):
 def run_all_reports(spark, tables_dir):
     """Every report over one cached scan, each written under its name."""
     return out_.run_all_reports(books(spark, tables_dir), run_folder(spark, "reports"))
+
+
+# ---------------------------------------------------------------- streams
+def page_status_by_hour(spark, tables_dir):
+    run = run_folder(spark, "page_status_by_hour")
+    return st.page_status_by_hour(
+        spark, table_path(tables_dir, "result_pages"), join_path(run, "out"), join_path(run, "state")
+    )
+
+
+def stream_latest_term_fetch(spark, tables_dir):
+    run = run_folder(spark, "stream_latest_term_fetch")
+    return st.stream_latest_term_fetch(
+        spark, table_path(tables_dir, "result_pages"), join_path(run, "out"), join_path(run, "state")
+    )
+
+
+def stream_page_items(spark, tables_dir):
+    run = run_folder(spark, "stream_page_items")
+    return st.stream_page_items(
+        spark, table_path(tables_dir, "result_pages"), join_path(run, "out"), join_path(run, "state")
+    )
+
+
+def stream_volume_upsert(spark, tables_dir):
+    return st.stream_volume_upsert(
+        spark, books(spark, tables_dir), table_path(tables_dir, "volumes"), run_folder(spark, "stream_volume_upsert")
+    )

@@ -10,13 +10,20 @@
 
 from __future__ import annotations
 
+import sys
+
 import math
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Python task code here ships to executors by value, so they need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # HyperLogLog++ relative standard deviation used for distinct counts.
 DISTINCT_RSD = 0.01
 
