@@ -19,6 +19,7 @@ from shelfmark.plans import estimates as es
 from shelfmark.plans import output as out_
 from shelfmark.plans import graphs as gr
 from shelfmark.plans import ingest as _ingest
+from shelfmark.plans import learning as ml
 from shelfmark.plans import load_analysis as la
 from shelfmark.plans import reports as rp
 from shelfmark.session import join_path, run_folder
@@ -364,3 +365,16 @@ def stream_volume_upsert(spark, tables_dir):
     return st.stream_volume_upsert(
         spark, books(spark, tables_dir), table_path(tables_dir, "volumes"), run_folder(spark, "stream_volume_upsert")
     )
+
+
+# ---------------------------------------------------------------- learning
+def rating_regressor(spark, tables_dir):
+    return ml.rating_regressor(books(spark, tables_dir))
+
+
+def category_classifier(spark, tables_dir):
+    return ml.category_classifier(books(spark, tables_dir))
+
+
+def description_topic_clusters(spark, tables_dir):
+    return ml.description_topic_clusters(books(spark, tables_dir))
