@@ -26,6 +26,7 @@ from shelfmark.session import join_path, run_folder
 from shelfmark.streaming import streams as st
 from shelfmark.sources.catalog import catalog_scan as _scan
 from shelfmark.sources.pages import page_items as _page_items
+from shelfmark.sources.search import RecordedResponses, fetch_and_store
 from shelfmark.sources.tables import read_table, table_path
 
 
@@ -378,3 +379,11 @@ def category_classifier(spark, tables_dir):
 
 def description_topic_clusters(spark, tables_dir):
     return ml.description_topic_clusters(books(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- search service
+def fetch_search_pages(spark, tables_dir, batch_id: int = 0):
+    """Fetch pages for every active term, replaying the folder's recorded responses; saved first."""
+    transport = RecordedResponses(table_path(tables_dir, "result_pages"))
+    out = join_path(run_folder(spark, "fetch_search_pages"), "result_pages")
+    return fetch_and_store(read_table(spark, tables_dir, "search_terms"), transport, batch_id, out)
