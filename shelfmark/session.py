@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -12,11 +13,17 @@ class NoSharedFolder(RuntimeError):
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder, as configured on the session."""
+    """The cluster's shared checkpoint folder, as configured on the session.
+
+    A local-mode session (driver and executors in one process) without one
+    gets a private temporary folder; a cluster session must name its own.
+    """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = sc.getConf().get("spark.checkpoint.dir", None)
+    if not folder and sc.master.startswith("local"):
+        folder = tempfile.mkdtemp(prefix="shelfmark-work-")
     if not folder:
         raise NoSharedFolder("set spark.checkpoint.dir to a folder every executor can reach")
     if not sc.getCheckpointDir():
