@@ -7,10 +7,11 @@ it sits beside the analysis as ``*_SQL`` over views named after the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.functions import normalize_text
+from shelfmark.operators.ordered import changed_rows
 from shelfmark.schema import ARRIVAL_KEYS, OFFSET_LIMIT
 from shelfmark.sources.pages import PAGE_KEYS, page_items
 
@@ -240,13 +241,12 @@ def _observations(volumes: DataFrame, *fields) -> DataFrame:
 
 
 def _changes(obs: DataFrame, value_cols: list[str]) -> DataFrame:
-    """First observation of each id and every one whose values differ from the previous one."""
-    w = Window.partitionBy("id").orderBy(*ARRIVAL_KEYS)
-    prev = F.lag(F.struct(*value_cols)).over(w)
-    first = F.row_number().over(w) == 1
-    return obs.withColumn("_changed", first | ~F.equal_null(prev, F.struct(*value_cols))).filter("_changed").drop(
-        "_changed"
-    )
+    """First observation of each id and every one whose values differ from the previous one.
+
+    Ordered by range partitions rather than a window per id, so an id seen
+    in a large share of all rows is spread over many tasks.
+    """
+    return changed_rows(obs, "id", ARRIVAL_KEYS, value_cols)
 
 
 def rating_history(volumes: DataFrame) -> DataFrame:

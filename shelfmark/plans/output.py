@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfmark.plans.reports import REPORTS
-from shelfmark.session import join_path
+from shelfmark.session import StageWriter, join_path
 
 # CSV settings that keep '' apart from NULL and survive commas, quotes and
 # line breaks inside values.
@@ -24,22 +24,26 @@ def numbered(result: DataFrame, order_by: list[str] | None = None, small: bool =
     """Put a 1-based ``S.No`` column first, in result order.
 
     ``small`` results (a top-k) are numbered with one window.  Otherwise rows
-    are range-partitioned on the order keys, numbered within partitions and
-    shifted by the row counts of the partitions before them, so no single task
-    sees every row.
+    are range-partitioned on the order keys and sorted within each range;
+    each row's place in its range comes from ``monotonically_increasing_id``
+    (consecutive within a partition), that numbering is written once under
+    the shared folder -- range bounds are sampled per execution, so it must
+    not be recomputed -- and each range is shifted by the sizes of the ranges
+    before it (one row per range, broadcast).  No task sees every row.
     """
-    keys = order_by or result.columns
+    keys = [F.col(c).asc_nulls_first() for c in (order_by or result.columns)]
     if small:
-        w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in keys])
-        return result.select(F.row_number().over(w).alias("S.No"), *result.columns)
-    ranged = result.repartitionByRange(*[F.col(c).asc_nulls_first() for c in keys]).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*[F.col(c).asc_nulls_first() for c in keys]))
-    )
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.select(
-        "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset")
+        return result.select(F.row_number().over(Window.orderBy(*keys)).alias("S.No"), *result.columns)
+    part = F.spark_partition_id()
+    ranged = (
+        result.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_part", part)
+        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33) + 1)
     )
+    tagged = StageWriter(result.sparkSession, "numbered")(ranged)
+    sizes = tagged.groupBy("_part").agg(F.max("_local").alias("_size"))
+    offsets = sizes.select("_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset"))
     return tagged.join(F.broadcast(offsets), "_part").select(
         (F.col("_offset") + F.col("_local")).alias("S.No"), *result.columns
     )
