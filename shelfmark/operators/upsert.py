@@ -41,17 +41,18 @@ def arrival_order() -> "F.Column":
     return F.struct(*[F.col(k) for k in ARRIVAL_KEYS])
 
 
-def fold_landed(accepted_rows: DataFrame) -> DataFrame:
+def fold_landed(accepted_rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Per id: the first accepted row's loaded columns and the last row's updated columns.
 
-    Output columns: ``_vid``, ``_first`` (struct of 22 loaded columns),
-    ``_first_seq``, ``_last`` (struct of the 4 updated columns) and ``_last_seq``.
+    Output columns: ``by`` columns, ``_vid``, ``_first`` (struct of 22 loaded
+    columns), ``_first_seq``, ``_last`` (struct of the 4 updated columns) and
+    ``_last_seq``.  With ``by=("batch_id",)`` each load is folded separately.
     """
     typed = to_catalog_types(accepted_rows)
     seq = arrival_order()
     first = F.struct(*[F.col(c) for c in LOADED_COLUMNS if c != "book_id"])
     last = F.struct(*[F.col(c) for c in UPDATED_COLUMNS])
-    return typed.groupBy(F.col("book_id").alias("_vid")).agg(
+    return typed.groupBy(*by, F.col("book_id").alias("_vid")).agg(
         F.min_by(first, seq).alias("_first"),
         F.min(seq).alias("_first_seq"),
         F.max_by(last, seq).alias("_last"),

@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from shelfmark.operators.normalize import flatten
 from shelfmark.operators.reject import accepted, rejected, reject_reason
-from shelfmark.operators.upsert import upsert
+from shelfmark.operators.upsert import fold_landed, merge_folded, upsert
 from shelfmark.schema import ARRIVAL_KEYS, BOOK_COLUMNS, BOOKS_SCHEMA, RAW_VOLUME
 from shelfmark.session import join_path
 from shelfmark.sources.catalog import catalog_scan
@@ -169,17 +169,26 @@ def resume_ingest(
 ) -> DataFrame:
     """Apply volumes load by load (in batch_id order) with durable progress under ``state``.
 
-    After each load the quarantine part and a whole new snapshot are written,
-    and only then a progress marker naming that snapshot.  A restart reads the
-    markers, continues from the last committed snapshot and skips committed
-    loads; a snapshot left half-written by a stop has no marker and is never
-    read.  ``stop_after`` ends the run after that many loads (for operators
-    who drain in steps).  Returns the latest committed catalog.
+    Each start writes the refused rows of every load (partitioned by load) and
+    folds every load's accepted rows per id in one pass, partitioned by load,
+    so a load step reads only its own folded partition.  After each load a
+    whole new snapshot is written and only then a progress marker naming it.
+    A restart reads the markers, continues from the last committed snapshot
+    and skips committed loads; a snapshot left half-written by a stop has no
+    marker and is never read.  ``stop_after`` ends the run after that many
+    loads (for operators who drain in steps).  Returns the latest committed
+    catalog.
     """
     done = _progress(spark, state)
     current = catalog_scan(spark, done[-1]["snapshot"]) if done else books
     committed = {r["batch_id"] for r in done}
     step = len(done)
+    attempt = uuid.uuid4().hex
+    ok, refused = split_landed(flatten(volumes))
+    refused.write.mode("overwrite").partitionBy("batch_id").parquet(join_path(state, "quarantine"))
+    folded_path = join_path(state, "folded", attempt)
+    fold_landed(ok, by=("batch_id",)).write.partitionBy("batch_id").parquet(folded_path)
+    folded = spark.read.parquet(folded_path)
     loads = [r["batch_id"] for r in volumes.select("batch_id").distinct().orderBy("batch_id").collect()]
     applied = 0
     for batch_id in loads:
@@ -187,10 +196,10 @@ def resume_ingest(
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        ok, refused = split_landed(flatten(volumes.filter(F.col("batch_id") == batch_id)))
-        refused.write.mode("overwrite").parquet(join_path(state, "quarantine", f"batch_id={batch_id}"))
-        snap = join_path(state, "snapshots", f"{step:08d}-{batch_id}-{uuid.uuid4().hex}")
-        upsert(current, ok).write.mode("errorifexists").parquet(snap)
+        snap = join_path(state, "snapshots", f"{step:08d}-{batch_id}-{attempt}")
+        merge_folded(current, folded.filter(F.col("batch_id") == batch_id).drop("batch_id")).write.mode(
+            "errorifexists"
+        ).parquet(snap)
         marker = spark.createDataFrame(
             [(step, batch_id, snap)], "step int, batch_id bigint, snapshot string"
         ).coalesce(1)
