@@ -360,15 +360,43 @@ FROM o GROUP BY id
 
 
 # ---------------------------------------------------------------- terms, publishers, authors
-def term_book_overlap(volumes: DataFrame, min_shared: int = 5) -> DataFrame:
-    """Pairs of search terms sharing at least ``min_shared`` distinct volumes, with Jaccard."""
+def term_book_overlap(volumes: DataFrame, min_shared: int = 5, block: int = 64) -> DataFrame:
+    """Pairs of search terms sharing at least ``min_shared`` distinct volumes, with Jaccard.
+
+    Terms meet through the ids they share.  An id listed under f terms
+    contributes f*(f-1)/2 term pairs; to keep a popular id from putting all
+    of them in one task, its terms are split into ceil(f / ``block``) hash
+    blocks and every pair of blocks is joined as its own key, so no join key
+    holds more than about 2 * ``block`` rows.  Pair counts are then summed
+    with map-side partial aggregation.
+    """
     pairs = volumes.filter(F.col("id").isNotNull()).select("search_key", "id").distinct()
     sizes = pairs.groupBy("search_key").agg(F.count(F.lit(1)).alias("n"))
-    a = pairs.select(F.col("search_key").alias("term_a"), "id")
-    b = pairs.select(F.col("search_key").alias("term_b"), "id")
+    spread = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("f"))
+    blocks = F.greatest(F.lit(1), F.ceil(F.col("f") / F.lit(block))).cast("int")
+    tagged = pairs.join(spread, "id").select(
+        "search_key", "id", blocks.alias("k"), F.pmod(F.xxhash64("search_key"), blocks).cast("int").alias("b")
+    )
+    # each row meets every block of its id: key (id, lower block, higher block)
+    meet = tagged.select(
+        "search_key",
+        "id",
+        "b",
+        F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("other"),
+    ).select(
+        "search_key",
+        "id",
+        "b",
+        F.least("b", "other").alias("lo"),
+        F.greatest("b", "other").alias("hi"),
+    )
+    a = meet.filter(F.col("b") == F.col("lo")).select(F.col("search_key").alias("term_a"), "id", "lo", "hi")
+    b = meet.filter(F.col("b") == F.col("hi")).select(F.col("search_key").alias("term_b"), "id", "lo", "hi")
+    # within one block each unordered pair is met twice, across blocks once
     shared = (
-        a.join(b, "id")
-        .filter(F.col("term_a") < F.col("term_b"))
+        a.join(b, ["id", "lo", "hi"])
+        .filter((F.col("lo") < F.col("hi")) | (F.col("term_a") < F.col("term_b")))
+        .select(F.least("term_a", "term_b").alias("term_a"), F.greatest("term_a", "term_b").alias("term_b"))
         .groupBy("term_a", "term_b")
         .agg(F.count(F.lit(1)).alias("shared"))
         .filter(F.col("shared") >= min_shared)

@@ -76,3 +76,23 @@ def test_term_fetch_summary_matches_rules(spark, data_root, folder):
         assert (g.loads, g.pages, g.ok_pages, g.rate_limited, g.failed, g.kept_items, g.distinct_books) == (
             len(w["loads"]), w["pages"], w["ok"], w["rl"], w["failed"], w["items"], len(w["ids"]))
         assert g.last_fetched_at.replace(tzinfo=None) == w["last"].replace(tzinfo=None)
+
+
+def test_term_overlap_blocks_a_popular_id(spark):
+    # one id under 300 terms, the rest under few (made up for the test)
+    rows = [(f"t{i:03d}", "hot") for i in range(300)]
+    rows += [(f"t{i:03d}", f"id{j}") for i in range(0, 300, 50) for j in range(6)]
+    rows += [("t001", f"id{j}") for j in range(6)]
+    vols = spark.createDataFrame(rows, "search_key string, id string")
+    got = {(r.term_a, r.term_b): r.shared for r in la.term_book_overlap(vols, min_shared=2, block=16).collect()}
+    sets = {}
+    for t, i in rows:
+        sets.setdefault(t, set()).add(i)
+    want = {}
+    terms = sorted(sets)
+    for x in range(len(terms)):
+        for y in range(x + 1, len(terms)):
+            s = len(sets[terms[x]] & sets[terms[y]])
+            if s >= 2:
+                want[(terms[x], terms[y])] = s
+    assert got == want
