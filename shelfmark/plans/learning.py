@@ -22,7 +22,7 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions import four_digit_year, split_list, trim_space
@@ -200,12 +200,25 @@ def description_topic_clusters(books: DataFrame, k: int = 12, seed: int = 7) ->
         ]
     )
     assigned = pipeline.fit(docs).transform(docs).select("book_id", F.col("prediction").alias("topic"), "words")
-    counts = (
-        assigned.select("topic", F.explode("words").alias("word"))
-        .groupBy("topic", "word")
-        .count()
+    counts = assigned.select("topic", F.explode("words").alias("word")).groupBy("topic", "word").count()
+    top = top_k_per_group(counts, "topic", "word", "count", 5)
+    words = top.groupBy("topic").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct(-F.col("count"), "word"))), lambda x: x["word"]).alias(
+            "topic_words"
+        )
     )
-    top = counts.groupBy("topic").agg(
-        F.slice(F.array_sort(F.collect_list(F.struct(-F.col("count"), F.col("word")))), 1, 5).alias("t")
-    ).select("topic", F.transform("t", lambda x: x["word"]).alias("topic_words"))
-    return assigned.select("book_id", "topic").join(top, "topic").select("book_id", "topic", "topic_words")
+    return assigned.select("book_id", "topic").join(words, "topic").select("book_id", "topic", "topic_words")
+
+
+def top_k_per_group(df: DataFrame, group: str, item: str, score: str, k: int, salts: int = 64) -> DataFrame:
+    """The ``k`` highest-scoring rows per group (ties by item), without ranking a whole group in one task.
+
+    Rows are first ranked within (group, salt) sub-groups, keeping k each;
+    only those k * ``salts`` candidates per group are ranked again.
+    """
+    order = [F.col(score).desc(), F.col(item).asc()]
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(item), F.lit(salts)))
+    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_salt").orderBy(*order)))
+    candidates = first.filter(F.col("_r") <= k).drop("_r", "_salt")
+    second = candidates.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return second.filter(F.col("_r") <= k).drop("_r")

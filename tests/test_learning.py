@@ -46,3 +46,18 @@ def test_topic_clusters_cover_described_books(spark, data_root):
     described = b.filter(F.col("book_description").isNotNull() & (F.trim("book_description") != "")).count()
     assert got.count() == described
     assert got.select("topic").distinct().count() <= 5
+
+
+def test_top_k_per_group_matches_sorting(spark):
+    import random
+
+    rng = random.Random(5)
+    # one group holds most rows; scores repeat so ties are broken by item (made up for the test)
+    rows = [("big" if i % 4 else f"g{i % 7}", f"w{i}", rng.randrange(50)) for i in range(5000)]
+    df = spark.createDataFrame(rows, "topic string, word string, count int")
+    got = sorted(tuple(r) for r in learning.top_k_per_group(df, "topic", "word", "count", 3, salts=16).collect())
+    want = []
+    for g in {r[0] for r in rows}:
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        want.extend(members[:3])
+    assert got == sorted(want)
