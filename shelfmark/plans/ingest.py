@@ -24,7 +24,7 @@ from pyspark.sql.utils import AnalysisException
 
 from shelfmark.operators.normalize import flatten
 from shelfmark.operators.reject import accepted, rejected, reject_reason
-from shelfmark.operators.upsert import fold_landed, merge_folded, upsert
+from shelfmark.operators.upsert import fold_landed, merge_folded_checked, upsert
 from shelfmark.schema import ARRIVAL_KEYS, BOOK_COLUMNS, BOOKS_SCHEMA, RAW_VOLUME
 from shelfmark.session import join_path
 from shelfmark.sources.catalog import catalog_scan
@@ -197,7 +197,7 @@ def resume_ingest(
         if stop_after is not None and applied >= stop_after:
             break
         snap = join_path(state, "snapshots", f"{step:08d}-{batch_id}-{attempt}")
-        merge_folded(current, folded.filter(F.col("batch_id") == batch_id).drop("batch_id")).write.mode(
+        merge_folded_checked(current, folded.filter(F.col("batch_id") == batch_id).drop("batch_id")).write.mode(
             "errorifexists"
         ).parquet(snap)
         marker = spark.createDataFrame(

@@ -23,7 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from shelfmark.operators.normalize import flatten
 from shelfmark.operators.reject import accepted, reject_reason, rejected
-from shelfmark.operators.upsert import fold_landed, merge_folded
+from shelfmark.operators.upsert import BROADCAST_IDS, fold_landed, merge_folded
 from shelfmark.schema import OFFSET_LIMIT, RESULT_PAGES_SCHEMA, VOLUMES_SCHEMA
 from shelfmark.session import join_path
 from shelfmark.sources.catalog import catalog_scan
@@ -247,12 +247,16 @@ def stream_volume_upsert(
     def merge(batch: DataFrame, epoch: int) -> None:
         prev_path = _latest_snapshot(spark, folder)
         prev = catalog_scan(spark, prev_path) if prev_path else books
+        batch = batch.persist()
         changed = batch.select(F.col("_vid").alias("book_id"))
+        if batch.count() <= BROADCAST_IDS:
+            changed = F.broadcast(changed)
         fresh = merge_folded(books.join(changed, "book_id", "left_semi"), batch)
         snap = join_path(folder, "snapshots", f"epoch-{epoch:08d}")
         prev.join(changed, "book_id", "left_anti").unionByName(fresh).write.mode("overwrite").parquet(snap)
         marker = spark.createDataFrame([(epoch, snap)], "epoch bigint, snapshot string").coalesce(1)
         marker.write.mode("overwrite").parquet(join_path(folder, "progress", f"{epoch:08d}"))
+        batch.unpersist()
 
     upserts = (
         folded.writeStream.outputMode("update")
