@@ -25,6 +25,7 @@ from shelfmark.plans import reports as rp
 from shelfmark.session import join_path, run_folder
 from shelfmark.streaming import streams as st
 from shelfmark.sources.catalog import catalog_scan as _scan
+from shelfmark.sources.catalog import create_catalog
 from shelfmark.sources.pages import page_items as _page_items
 from shelfmark.sources.search import RecordedResponses, fetch_and_store
 from shelfmark.sources.tables import read_table, table_path
@@ -387,3 +388,54 @@ def fetch_search_pages(spark, tables_dir, batch_id: int = 0):
     transport = RecordedResponses(table_path(tables_dir, "result_pages"))
     out = join_path(run_folder(spark, "fetch_search_pages"), "result_pages")
     return fetch_and_store(read_table(spark, tables_dir, "search_terms"), transport, batch_id, out)
+
+
+# ---------------------------------------------------------------- loader steps and table setup
+def search_source(spark, tables_dir):
+    """The search service as a source: every active term's pages, replayed and saved."""
+    return fetch_search_pages(spark, tables_dir)
+
+
+def ingest_pipeline(spark, tables_dir):
+    """Fetch, flatten, validate and upsert in one job: pages fetched through the source, then loaded."""
+    pages = fetch_search_pages(spark, tables_dir, batch_id=0)
+    result = _ingest.load_pages(books(spark, tables_dir), pages)
+    return _ingest.write_load(result, run_folder(spark, "ingest_pipeline"))
+
+
+def catalog_table(spark, tables_dir):
+    """Create a catalog table with the fixed schema and fill it with the stored catalog."""
+    path = join_path(run_folder(spark, "catalog_table"), "books")
+    return create_catalog(spark, path, books(spark, tables_dir))
+
+
+def numbered_report(spark, tables_dir, name: str = "title_keyword"):
+    """A report with a 1-based serial number first, in result order."""
+    result = rp.run_report(books(spark, tables_dir), name)
+    return out_.numbered(result, ["book_title", "author", "year"])
+
+
+def _steps(spark, tables_dir, *cols):
+    return _normalize(read_table(spark, tables_dir, "volumes")).select(
+        "batch_id", "search_key", "start_index", "position", *cols
+    )
+
+
+def nested_defaults(spark, tables_dir):
+    """Every flattened volume with the loader's default in place of each absent field."""
+    return _normalize(read_table(spark, tables_dir, "volumes"))
+
+
+def join_lists(spark, tables_dir):
+    """Authors and categories of every volume joined with ',' in order."""
+    return _steps(spark, tables_dir, "book_authors", "categories")
+
+
+def format_identifiers(spark, tables_dir):
+    """Identifiers of every volume rendered as type:identifier and joined with ','."""
+    return _steps(spark, tables_dir, "industryIdentifiers")
+
+
+def extract_year(spark, tables_dir):
+    """The publication year of every volume: the text before the first '-'."""
+    return _steps(spark, tables_dir, "year")

@@ -29,3 +29,18 @@ def catalog_from_jdbc(spark: SparkSession, url: str, table: str = "books", **opt
 
     raw = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**options).load()
     return raw.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in BOOKS_SCHEMA.fields])
+
+
+def create_catalog(spark: SparkSession, path: str, rows: DataFrame | None = None) -> DataFrame:
+    """Create a catalog table at ``path`` with the fixed schema, optionally filled with ``rows``.
+
+    Fails if the table exists.  ``rows`` must carry the 24 catalog columns;
+    they are cast to the catalog types.  Returns the new table's scan.
+    """
+    from pyspark.sql import functions as F
+
+    if rows is None:
+        rows = spark.createDataFrame([], BOOKS_SCHEMA)
+    typed = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in BOOKS_SCHEMA.fields])
+    typed.write.mode("errorifexists").parquet(path)
+    return catalog_scan(spark, path)

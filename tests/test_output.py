@@ -52,3 +52,27 @@ def test_run_all_reports_writes_each(spark, data_root, scratch):
     got = {r.report: r.rows for r in output.run_all_reports(books, os.path.join(scratch, "all")).collect()}
     assert set(got) == set(REPORTS)
     assert got["format_counts"] >= 1
+
+
+def test_create_catalog_has_fixed_schema_and_refuses_overwrite(spark, data_root, scratch):
+    from pyspark.sql.utils import AnalysisException
+
+    from shelfmark.schema import BOOKS_SCHEMA
+    from shelfmark.sources.catalog import create_catalog
+
+    path = os.path.join(scratch, "books")
+    empty = create_catalog(spark, path)
+    assert empty.count() == 0
+    assert [(f.name, f.dataType) for f in empty.schema.fields] == [(f.name, f.dataType) for f in BOOKS_SCHEMA.fields]
+    with pytest.raises(AnalysisException):
+        create_catalog(spark, path)
+
+
+def test_catalog_scan_refuses_other_types(spark, scratch):
+    from shelfmark.sources.catalog import catalog_scan
+    from shelfmark.sources.tables import SchemaMismatch
+
+    path = os.path.join(scratch, "wrong")
+    spark.createDataFrame([("a", 1.5)], "book_id string, averageRating double").write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        catalog_scan(spark, path)
