@@ -214,10 +214,10 @@ def stream_page_items(
 # ---------------------------------------------------------------- catalog upsert as files land
 def _latest_snapshot(spark: SparkSession, folder: str) -> str | None:
     try:
-        marks = spark.read.parquet(join_path(folder, "progress", "*")).collect()
+        marks = spark.read.parquet(join_path(folder, "progress", "*"))
     except AnalysisException:
         return None
-    return max(marks, key=lambda r: r["epoch"])["snapshot"] if marks else None
+    return marks.agg(F.max_by("snapshot", "epoch")).first()[0]
 
 
 def stream_volume_upsert(
