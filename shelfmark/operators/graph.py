@@ -48,16 +48,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int
         )
         best = labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
         parent = best.select(F.col("node").alias("label"), F.col("label").alias("pl"))
-        jumped = stage(
-            best.join(parent, "label", "left").select(
-                "node", F.least("label", F.coalesce("pl", "label")).alias("label")
-            )
+        jumped = best.join(parent, "label", "left").select(
+            "node", F.least("label", F.coalesce("pl", "label")).alias("label")
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
+        compared = jumped.join(labels.withColumnRenamed("label", "old"), "node")
+        written, seen = stage.observed(
+            compared, changed=F.count_if(F.col("label") != F.col("old"))
         )
-        labels = jumped
-        if changed.isEmpty():
+        labels = written.drop("old")
+        if seen["changed"] == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
 
@@ -88,7 +87,8 @@ def coauthor_pagerank(
     over all names.  Iterates from the uniform vector until the largest
     relative change is below ``tolerance``; the remaining error is then at
     most about damping / (1 - damping) times that change.  One aggregate per
-    round gives both the convergence test and the next round's dangling mass.
+    round gives both the convergence test and the next round's dangling mass,
+    observed while the round is written.
     Returns (name, rank) summing to 1.
     """
     stage = StageWriter(incidence.sparkSession, "pagerank")
@@ -111,7 +111,7 @@ def coauthor_pagerank(
         per_book = links.join(x, "name").groupBy("book").agg(F.sum("x").alias("s"))
         back = links.join(per_book, "book").groupBy("name").agg(F.sum("s").alias("back"))
         base = (1.0 - damping) / n + damping * dangling / n
-        new = stage(
+        new = (
             ranks.join(back, "name", "left")
             .join(x, "name")
             .select(
@@ -125,11 +125,13 @@ def coauthor_pagerank(
                 F.col("rank").alias("old"),
             )
         )
-        worst, dangling = new.agg(
-            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
-            F.coalesce(F.sum(F.when(F.col("w") == 0, F.col("rank"))), F.lit(0.0)),
-        ).first()
-        ranks = new.drop("old")
+        written, seen = stage.observed(
+            new,
+            worst=F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
+            dangling=F.coalesce(F.sum(F.when(F.col("w") == 0, F.col("rank"))), F.lit(0.0)),
+        )
+        worst, dangling = seen["worst"], seen["dangling"]
+        ranks = written.drop("old")
         if worst is None or worst < tolerance:
             return ranks.select("name", "rank")
     raise RuntimeError(f"PageRank did not converge in {max_iterations} rounds")

@@ -57,3 +57,11 @@ class StageWriter:
         self.count += 1
         df.write.parquet(path)
         return self.spark.read.parquet(path)
+
+    def observed(self, df, **metrics):
+        """Write ``df`` like ``__call__`` and return it with ``metrics`` computed by the same job."""
+        from pyspark.sql import Observation
+
+        seen = Observation(f"stage-{self.count}")
+        back = self(df.observe(seen, *[m.alias(k) for k, m in metrics.items()]))
+        return back, seen.get
