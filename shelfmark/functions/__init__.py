@@ -14,3 +14,14 @@ from shelfmark.functions.columns import (
     utf8_bytes,
     year_num,
 )
+
+__all__ = [
+    "exact_mean",
+    "four_digit_year",
+    "identifier_elements",
+    "normalize_text",
+    "split_list",
+    "trim_space",
+    "utf8_bytes",
+    "year_num",
+]

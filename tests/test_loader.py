@@ -7,7 +7,6 @@ import os
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute_force as bf
 from shelfmark.operators.normalize import normalize_volumes
