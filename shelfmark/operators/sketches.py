@@ -80,10 +80,9 @@ def heavy_hitters(items: DataFrame, support: float = 0.001, error: float = 0.000
     k = math.ceil(1 / error)
     summaries = items.select(F.col("item").cast("string")).mapInPandas(_misra_gries(k), _SUMMARY)
     merged = summaries.groupBy("item").agg(F.sum("c").alias("c"))
-    total = merged.filter(F.col("item").isNull()).select(F.col("c").alias("n"))
+    total = merged.filter(F.col("item").isNull()).select(F.sum("c")).scalar()
     return (
         merged.filter(F.col("item").isNotNull())
-        .crossJoin(F.broadcast(total))
-        .filter(F.col("c") >= F.lit(support - error) * F.col("n"))
+        .filter(F.col("c") >= F.lit(support - error) * total)
         .select("item", F.col("c").cast("double").alias("approx_count"))
     )

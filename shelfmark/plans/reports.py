@@ -409,20 +409,21 @@ def rating_outliers(books: DataFrame, k: int = 2) -> DataFrame:
 
     The test is exact: with ratings in hundredths a_i, n rated books,
     S1 = sum(a) and S2 = sum(a^2), a book is an outlier when
-    (a*n - S1)^2 > k^2 * (n*S2 - S1^2).  The one-row statistics are broadcast.
+    (a*n - S1)^2 > k^2 * (n*S2 - S1^2).  The statistics are one scalar subquery.
     """
     rated = books.filter(F.col("averageRating").isNotNull())
     cents = (F.col("averageRating") * 100).cast("decimal(38,0)")
-    stats = rated.agg(
-        F.count(F.lit(1)).cast("decimal(38,0)").alias("_n"),
-        F.sum(cents).cast("decimal(38,0)").alias("_s1"),
-        F.sum(cents * cents).cast("decimal(38,0)").alias("_s2"),
-    )
-    dev = cents * F.col("_n") - F.col("_s1")
-    spread = F.col("_n") * F.col("_s2") - F.col("_s1") * F.col("_s1")
+    stats = rated.select(
+        F.struct(
+            F.count(F.lit(1)).cast("decimal(38,0)").alias("n"),
+            F.sum(cents).cast("decimal(38,0)").alias("s1"),
+            F.sum(cents * cents).cast("decimal(38,0)").alias("s2"),
+        )
+    ).scalar()
+    dev = cents * stats["n"] - stats["s1"]
+    spread = stats["n"] * stats["s2"] - stats["s1"] * stats["s1"]
     return (
-        rated.crossJoin(F.broadcast(stats))
-        .filter(dev * dev > F.lit(k * k) * spread)
+        rated.filter(dev * dev > F.lit(k * k) * spread)
         .orderBy(_desc("averageRating"), _asc("book_id"))
         .select("book_title", "averageRating", "ratingsCount")
     )
