@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +47,8 @@ QUARANTINE_SCHEMA = T.StructType(
 class LoadResult:
     catalog: DataFrame
     quarantine: DataFrame
+    # rows both outputs read; persisted once and released after writing
+    shared: DataFrame | None = None
 
 
 def split_landed(flat: DataFrame, extra_reason=None) -> tuple[DataFrame, DataFrame]:
@@ -88,10 +91,15 @@ def volumes_from_pages(result_pages: DataFrame) -> DataFrame:
 
 
 def load_pages(books: DataFrame, result_pages: DataFrame) -> LoadResult:
-    """The catalog after applying the items kept from stored pages, and the refused items."""
-    flat = flatten(volumes_from_pages(result_pages), keep=("malformed",))
+    """The catalog after applying the items kept from stored pages, and the refused items.
+
+    The kept items are parsed once and persisted, since both the quarantine
+    and the catalog read them; ``write_load`` releases them.
+    """
+    landed = volumes_from_pages(result_pages).persist(StorageLevel.MEMORY_AND_DISK)
+    flat = flatten(landed, keep=("malformed",))
     ok, refused = split_landed(flat, extra_reason=F.col("malformed"))
-    return LoadResult(upsert(books, ok.drop("malformed")), refused)
+    return LoadResult(upsert(books, ok.drop("malformed")), refused, shared=landed)
 
 
 def write_load(result: LoadResult, folder: str) -> DataFrame:
@@ -101,9 +109,13 @@ def write_load(result: LoadResult, folder: str) -> DataFrame:
     back cuts the lineage of the load.
     """
     spark = result.catalog.sparkSession
-    result.quarantine.write.mode("errorifexists").parquet(join_path(folder, "quarantine"))
-    snap = join_path(folder, "catalog")
-    result.catalog.write.mode("errorifexists").parquet(snap)
+    try:
+        result.quarantine.write.mode("errorifexists").parquet(join_path(folder, "quarantine"))
+        snap = join_path(folder, "catalog")
+        result.catalog.write.mode("errorifexists").parquet(snap)
+    finally:
+        if result.shared is not None:
+            result.shared.unpersist()
     return catalog_scan(spark, snap)
 
 
