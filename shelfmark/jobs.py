@@ -11,6 +11,7 @@ work folder named by the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfmark.operators.normalize import normalize_volumes as _normalize
 from shelfmark.operators.reject import reject_rows as _reject_rows
@@ -409,10 +410,11 @@ def catalog_table(spark, tables_dir):
     return create_catalog(spark, path, books(spark, tables_dir))
 
 
-def numbered_report(spark, tables_dir, name: str = "title_keyword"):
-    """A report with a 1-based serial number first, in result order."""
-    result = rp.run_report(books(spark, tables_dir), name)
-    return out_.numbered(result, ["book_title", "author", "year"])
+def numbered_report(spark, tables_dir, keyword: str = "Science"):
+    """The title-keyword report with a 1-based serial number first, in the report's order (title, book_id)."""
+    hits = books(spark, tables_dir).filter(F.col("book_title").contains(keyword))
+    shaped = hits.select("book_id", "book_title", F.col("book_authors").alias("author"), "year")
+    return out_.numbered(shaped, ["book_title", "book_id"]).drop("book_id")
 
 
 def _steps(spark, tables_dir, *cols):

@@ -76,3 +76,23 @@ def test_catalog_scan_refuses_other_types(spark, scratch):
     spark.createDataFrame([("a", 1.5)], "book_id string, averageRating double").write.parquet(path)
     with pytest.raises(SchemaMismatch):
         catalog_scan(spark, path)
+
+
+def test_numbered_report_follows_report_order(spark, data_root):
+    from shelfmark import jobs
+
+    tables = os.path.join(data_root, "sf0.01")
+    got = sorted(jobs.numbered_report(spark, tables).collect(), key=lambda r: r["S.No"])
+    report = run_report(catalog_scan(spark, os.path.join(tables, "books.parquet")), "title_keyword").collect()
+    assert [r["S.No"] for r in got] == list(range(1, len(report) + 1))
+    assert [tuple(r)[1:] for r in got] == [tuple(r) for r in report]
+
+
+def test_catalog_scan_returns_stored_values_unchanged(spark, data_root):
+    import pyarrow.parquet as pq
+
+    path = os.path.join(data_root, "odd", "books.parquet")
+    want = sorted(tuple(r.values()) for r in pq.read_table(path).to_pylist())
+    got = sorted(tuple(r) for r in catalog_scan(spark, path).collect())
+    assert len(got) == len(want)
+    assert got == want
