@@ -68,6 +68,47 @@ def load_volumes(books: DataFrame, volumes: DataFrame) -> LoadResult:
 
 _ITEM_SCHEMA = T.StructType(list(RAW_VOLUME.fields) + [T.StructField("_corrupt", T.StringType())])
 
+# JSON types a string field may hold: absent (NULL), null (VOID) or a string.
+_TEXT_OK = ["VOID", "STRING"]
+
+
+def _is_text(v: F.Column) -> F.Column:
+    t = F.schema_of_variant(v)
+    return t.isNull() | t.isin(*_TEXT_OK)
+
+
+def _field_is_text(name: str):
+    def check(x: F.Column) -> F.Column:
+        return _is_text(F.variant_get(x, f"$.{name}", "variant"))
+
+    return check
+
+
+def _text_checks(v: F.Column, schema: T.StructType, prefix: str = "$") -> list:
+    """For every string field of ``schema``: the JSON value at its path is a string or null.
+
+    Spark's JSON reader turns numbers, booleans and objects into text for
+    string fields; these checks catch what it lets through.
+    """
+    checks = []
+    for f in schema.fields:
+        path = f"{prefix}.{f.name}"
+        dt = f.dataType
+        if isinstance(dt, T.StringType):
+            checks.append(_is_text(F.variant_get(v, path, "variant")))
+        elif isinstance(dt, T.StructType):
+            checks.extend(_text_checks(v, dt, path))
+        elif isinstance(dt, T.ArrayType):
+            items = F.try_variant_get(v, path, "array<variant>")
+            elem = dt.elementType
+            if isinstance(elem, T.StringType):
+                checks.append(F.coalesce(F.forall(items, _is_text), F.lit(True)))
+            elif isinstance(elem, T.StructType):
+                for sub in elem.fields:
+                    if isinstance(sub.dataType, T.StringType):
+                        checks.append(F.coalesce(F.forall(items, _field_is_text(sub.name)), F.lit(True)))
+    return checks
+
 
 def volumes_from_pages(result_pages: DataFrame) -> DataFrame:
     """Kept items of stored pages as landed volume rows plus a ``malformed`` flag.
@@ -79,8 +120,13 @@ def volumes_from_pages(result_pages: DataFrame) -> DataFrame:
     items = explode_items(kept_pages(parse_pages(result_pages)))
     parsed = items.withColumn(
         "_v", F.from_json("item", _ITEM_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    )
-    malformed = F.col("_v").isNull() | F.col("_v._corrupt").isNotNull()
+    ).withColumn("_raw", F.try_parse_json("item"))
+    raw = F.col("_raw")
+    text_ok = F.lit(True)
+    for check in _text_checks(raw, RAW_VOLUME):
+        text_ok = text_ok & check
+    is_object = F.coalesce(F.schema_of_variant(raw).startswith("OBJECT"), F.lit(False))
+    malformed = F.col("_v").isNull() | F.col("_v._corrupt").isNotNull() | ~is_object | ~text_ok
     return parsed.select(
         *ARRIVAL_KEYS,
         F.col("_v.id").alias("id"),

@@ -249,3 +249,23 @@ def test_checked_merge_paths_agree(spark, data_root):
     above_bound = merge_folded_checked(books, folded, broadcast_ids=0)
     for other in (broadcast, above_bound):
         assert shuffled.exceptAll(other).count() == 0 and other.exceptAll(shuffled).count() == 0
+
+
+def test_items_of_wrong_json_types_are_malformed(spark):
+    # made-up items: good, number title, non-object, wrong array element, wrong number type
+    items = [
+        {"id": "good", "volumeInfo": {"title": "T", "authors": ["A"]}},
+        {"id": "num-title", "volumeInfo": {"title": 12}},
+        "just text",
+        {"id": "num-author", "volumeInfo": {"authors": ["A", 3]}},
+        {"id": "text-pages", "volumeInfo": {"pageCount": "many"}},
+        {"id": "num-type", "volumeInfo": {"industryIdentifiers": [{"type": 13, "identifier": "x"}]}},
+        {"id": "null-title", "volumeInfo": {"title": None}},
+    ]
+    body = json.dumps({"items": items})
+    pages = spark.createDataFrame([(1, 1, "t", 0, 40, 200, body, None, None)], RESULT_PAGES_SCHEMA)
+    result = ingest.load_pages(spark.createDataFrame([], BOOKS_SCHEMA), pages)
+    refused = {r.position: r.reason for r in result.quarantine.collect()}
+    assert refused == {1: "malformed", 2: "malformed", 3: "malformed", 4: "malformed", 5: "malformed"}
+    got = {r.book_id: r.book_title for r in result.catalog.collect()}
+    assert got == {"good": "T", "null-title": "N/A"}
