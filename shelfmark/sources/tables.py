@@ -1,9 +1,10 @@
 """Reading the stored tables with their declared schemas.
 
 A table folder holds one Parquet dataset per table, named ``<table>.parquet``.
-Every read checks the stored schema against the declared one first (a footer
-read, no data scan) so that a column stored with another type fails loudly
-instead of being cast silently.
+Every read checks the stored schema against the declared one (from the
+footers, no data scan) so that a column stored with another type fails
+loudly instead of being cast silently; the checked scan itself is returned,
+so a large folder is listed once.
 """
 
 from __future__ import annotations
@@ -48,9 +49,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_parquet_checked(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
-    """Scan Parquet at ``path`` with ``declared`` after checking the stored schema."""
-    check_schema(spark.read.parquet(path).schema, declared, path)
-    return spark.read.schema(declared).parquet(path)
+    """Scan Parquet at ``path``, checked against ``declared``, with its columns in declared order."""
+    scan = spark.read.parquet(path)
+    check_schema(scan.schema, declared, path)
+    return scan.select(*[f.name for f in declared.fields])
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
