@@ -78,3 +78,41 @@ def normalize_volumes(volumes: DataFrame) -> DataFrame:
     dropped by key; that de-duplication is the only shuffle.
     """
     return flatten(volumes).dropDuplicates(ARRIVAL_KEYS).select(*ARRIVAL_KEYS, *LOADED_COLUMNS)
+
+
+# DuckDB statement of the flattened volumes, one row per arrival.
+NORMALIZE_VOLUMES_SQL = """
+SELECT batch_id, search_key, start_index, position,
+  id AS book_id,
+  coalesce(volumeInfo.title, 'N/A') AS book_title,
+  coalesce(volumeInfo.subtitle, '') AS book_subtitle,
+  coalesce(array_to_string(volumeInfo.authors, ','), '') AS book_authors,
+  coalesce(volumeInfo.description, '') AS book_description,
+  coalesce(array_to_string(list_transform(
+    list_filter(volumeInfo.industryIdentifiers, lambda x: x.type IS NOT NULL AND x.identifier IS NOT NULL),
+    lambda x: x.type || ':' || x.identifier), ','), '') AS industryIdentifiers,
+  coalesce(volumeInfo.readingModes.text, false) AS text_readingModes,
+  coalesce(volumeInfo.readingModes.image, false) AS image_readingModes,
+  coalesce(volumeInfo.pageCount, 0) AS pageCount,
+  coalesce(array_to_string(volumeInfo.categories, ','), '') AS categories,
+  coalesce(volumeInfo.language, '') AS language,
+  coalesce(volumeInfo.imageLinks.thumbnail, '') AS imageLinks,
+  coalesce(volumeInfo.ratingsCount, 0) AS ratingsCount,
+  coalesce(volumeInfo.averageRating, 0.0) AS averageRating,
+  coalesce(saleInfo.country, '') AS country,
+  coalesce(saleInfo.saleability, '') AS saleability,
+  coalesce(saleInfo.isEbook, false) AS isEbook,
+  saleInfo.listPrice.amount AS amount_listPrice,
+  saleInfo.listPrice.currencyCode AS currencyCode_listPrice,
+  saleInfo.retailPrice.amount AS amount_retailPrice,
+  saleInfo.retailPrice.currencyCode AS currencyCode_retailPrice,
+  coalesce(saleInfo.buyLink, '') AS buyLink,
+  split_part(coalesce(volumeInfo.publishedDate, ''), '-', 1) AS year
+FROM (SELECT DISTINCT ON (batch_id, search_key, start_index, position) * FROM volumes)
+"""
+
+
+def normalize_step_sql(*columns: str) -> str:
+    """DuckDB statement of some flattened columns per arrival."""
+    cols = ", ".join(["batch_id", "search_key", "start_index", "position", *columns])
+    return f"SELECT {cols} FROM ({NORMALIZE_VOLUMES_SQL})"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmark.operators.normalize import flatten
+from shelfmark.operators.normalize import NORMALIZE_VOLUMES_SQL, flatten
 from shelfmark.schema import ARRIVAL_KEYS
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
@@ -93,3 +93,40 @@ def accepted(flat_with_reason: DataFrame) -> DataFrame:
 def reject_rows(volumes: DataFrame) -> DataFrame:
     """One row per distinct arrival that the catalog refuses, with its reason."""
     return rejected(with_reject_reason(flatten(volumes))).dropDuplicates(ARRIVAL_KEYS)
+
+
+# DuckDB statement of the refused arrivals and their first reason.
+REJECT_ROWS_SQL = """
+WITH n AS (
+  SELECT f.*, v.bad_identifier FROM ({normalized}) f
+  JOIN (SELECT DISTINCT ON (batch_id, search_key, start_index, position) batch_id, search_key, start_index,
+               position, coalesce(list_bool_or(list_transform(volumeInfo.industryIdentifiers,
+                 lambda x: x.type IS NULL OR x.identifier IS NULL)), false) AS bad_identifier
+        FROM volumes) v USING (batch_id, search_key, start_index, position))
+SELECT batch_id, search_key, start_index, position, book_id AS id,
+  CASE
+    WHEN book_id IS NULL THEN 'null_id'
+    WHEN length(book_title) > 255 THEN 'title_too_long'
+    WHEN length(year) > 4 THEN 'year_too_long'
+    WHEN pageCount NOT BETWEEN -2147483648 AND 2147483647
+      OR ratingsCount NOT BETWEEN -2147483648 AND 2147483647 THEN 'int_out_of_range'
+    WHEN abs(round(averageRating, 2)) > 9.99 THEN 'rating_out_of_range'
+    WHEN coalesce(abs(round(amount_listPrice, 2)) > 99999999.99, false)
+      OR coalesce(abs(round(amount_retailPrice, 2)) > 99999999.99, false) THEN 'price_out_of_range'
+    WHEN strlen(book_subtitle) > 65535 OR strlen(book_authors) > 65535 OR strlen(book_description) > 65535
+      OR strlen(industryIdentifiers) > 65535 OR strlen(categories) > 65535 OR strlen(imageLinks) > 65535
+      OR strlen(buyLink) > 65535 OR length(language) > 10 OR length(country) > 10
+      OR coalesce(length(currencyCode_listPrice) > 10, false) OR coalesce(length(currencyCode_retailPrice) > 10, false)
+      OR length(saleability) > 50 THEN 'text_too_long'
+    WHEN bad_identifier THEN 'bad_identifier'
+  END AS reason
+FROM n
+"""
+
+
+def _reject_rows_sql() -> str:
+    body = REJECT_ROWS_SQL.replace("{normalized}", NORMALIZE_VOLUMES_SQL)
+    return f"SELECT * FROM ({body}) WHERE reason IS NOT NULL"
+
+
+REJECT_ROWS_SQL = _reject_rows_sql()

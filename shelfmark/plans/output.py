@@ -78,3 +78,10 @@ def run_all_reports(books: DataFrame, folder: str) -> DataFrame:
         (name, out, spark.read.parquet(out).count()) for name, out in rows
     ]
     return spark.createDataFrame(counts, "report string, path string, rows bigint")
+
+
+# DuckDB statement of the serial-numbered title-keyword report.
+NUMBERED_REPORT_SQL = """
+SELECT row_number() OVER (ORDER BY book_title, book_id) AS "S.No", book_title, book_authors AS author, year
+FROM books WHERE contains(book_title, 'Science')
+"""

@@ -8,6 +8,10 @@ from shelfmark.schema import BOOKS_SCHEMA
 from shelfmark.sources.tables import read_parquet_checked
 
 
+# DuckDB statement of the scan: every stored row and column, unchanged.
+CATALOG_SCAN_SQL = "SELECT * FROM books"
+
+
 def catalog_scan(spark: SparkSession, path: str) -> DataFrame:
     """Read a stored catalog snapshot with the fixed 24-column schema.
 
