@@ -124,9 +124,12 @@ FROM n
 """
 
 
-def _reject_rows_sql() -> str:
-    body = REJECT_ROWS_SQL.replace("{normalized}", NORMALIZE_VOLUMES_SQL)
-    return f"SELECT * FROM ({body}) WHERE reason IS NOT NULL"
-
-
-REJECT_ROWS_SQL = _reject_rows_sql()
+# Every flattened arrival with its reason (NULL when accepted).
+TAGGED_VOLUMES_SQL = REJECT_ROWS_SQL.replace("{normalized}", NORMALIZE_VOLUMES_SQL).replace(
+    "  END AS reason\nFROM n", "  END AS reason, n.*\nFROM n"
+)
+
+REJECT_ROWS_SQL = (
+    "SELECT batch_id, search_key, start_index, position, id, reason "
+    f"FROM ({TAGGED_VOLUMES_SQL}) WHERE reason IS NOT NULL"
+)

@@ -112,3 +112,42 @@ def merge_folded_checked(books: DataFrame, folded: DataFrame, broadcast_ids: int
 def upsert(books: DataFrame, accepted_rows: DataFrame) -> DataFrame:
     """The catalog after applying ``accepted_rows`` (flattened, not refused) to ``books``."""
     return merge_folded(books, fold_landed(accepted_rows))
+
+
+def _upsert_sql() -> str:
+    from shelfmark.operators.reject import TAGGED_VOLUMES_SQL
+
+    seq = "(batch_id, search_key, start_index, position)"
+    loaded = [c for c in LOADED_COLUMNS if c != "book_id"]
+    casts = {
+        "pageCount": "CAST(pageCount AS INTEGER)",
+        "ratingsCount": "CAST(ratingsCount AS INTEGER)",
+        "averageRating": "CAST(averageRating AS DECIMAL(3,2))",
+        "amount_listPrice": "CAST(amount_listPrice AS DECIMAL(10,2))",
+        "amount_retailPrice": "CAST(amount_retailPrice AS DECIMAL(10,2))",
+    }
+    typed = ", ".join(f"{casts.get(c, c)} AS {c}" for c in loaded)
+    # whole-row structs: arg_min/arg_max skip NULL values, and a row is never NULL
+    firsts = "arg_min(struct_pack(" + ", ".join(loaded) + f"), {seq}) AS fr"
+    lasts = "arg_max(struct_pack(" + ", ".join(UPDATED_COLUMNS) + f"), {seq}) AS lr"
+    out = []
+    for c in BOOK_COLUMNS:
+        if c == "book_id":
+            out.append("coalesce(b.book_id, f.book_id) AS book_id")
+        elif c == "search_key":
+            out.append("b.search_key AS search_key")
+        elif c in UPDATED_COLUMNS:
+            out.append(f"CASE WHEN f.book_id IS NOT NULL THEN f.lr.{c} ELSE b.{c} END AS {c}")
+        else:
+            out.append(f"CASE WHEN b.book_id IS NOT NULL THEN b.{c} ELSE f.fr.{c} END AS {c}")
+    return f"""
+WITH t AS (SELECT batch_id, search_key, start_index, position, book_id, {typed}
+           FROM ({TAGGED_VOLUMES_SQL}) WHERE reason IS NULL),
+f AS (SELECT book_id, {firsts}, {lasts} FROM t GROUP BY book_id)
+SELECT {", ".join(out)}
+FROM books b FULL OUTER JOIN f ON b.book_id = f.book_id
+"""
+
+
+# DuckDB statement of the catalog after applying every accepted landed row.
+CATALOG_UPSERT_SQL = _upsert_sql()

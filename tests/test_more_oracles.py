@@ -31,3 +31,11 @@ def test_matches_duckdb(spark, data_root, folder, name):
     fn, sql, ordered = CASES[name]
     tables = os.path.join(data_root, folder)
     rows_equal(fn(spark, tables).collect(), duck(tables).execute(sql).fetchall(), ordered=ordered)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_catalog_upsert_matches_duckdb(spark, data_root, folder):
+    from shelfmark.operators.upsert import CATALOG_UPSERT_SQL
+
+    tables = os.path.join(data_root, folder)
+    rows_equal(jobs.catalog_upsert(spark, tables).collect(), duck(tables).execute(CATALOG_UPSERT_SQL).fetchall())
