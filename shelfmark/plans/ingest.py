@@ -209,6 +209,25 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     return j.select("book_id", F.explode(every).alias("d")).select("book_id", "d.*")
 
 
+def _snapshot_diff_sql() -> str:
+    from shelfmark.operators.upsert import CATALOG_UPSERT_SQL
+
+    parts = ["SELECT n.book_id, 'insert' AS change, NULL AS column_name, NULL AS old_value, NULL AS new_value "
+             "FROM n LEFT JOIN books o USING (book_id) WHERE o.book_id IS NULL"]
+    for c in BOOK_COLUMNS:
+        if c == "book_id":
+            continue
+        parts.append(
+            f"SELECT n.book_id, 'update', '{c}', CAST(o.{c} AS VARCHAR), CAST(n.{c} AS VARCHAR) "
+            f"FROM n JOIN books o USING (book_id) WHERE o.{c} IS DISTINCT FROM n.{c}"
+        )
+    return f"WITH n AS ({CATALOG_UPSERT_SQL})\n" + "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statement of the changes a load makes to the catalog.
+CATALOG_SNAPSHOT_DIFF_SQL = _snapshot_diff_sql()
+
+
 # ---------------------------------------------------------------- resumable load-by-load ingest
 def _progress(spark: SparkSession, state: str) -> list:
     try:

@@ -39,3 +39,12 @@ def test_catalog_upsert_matches_duckdb(spark, data_root, folder):
 
     tables = os.path.join(data_root, folder)
     rows_equal(jobs.catalog_upsert(spark, tables).collect(), duck(tables).execute(CATALOG_UPSERT_SQL).fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_snapshot_diff_matches_duckdb(spark, data_root, folder):
+    from shelfmark.plans.ingest import CATALOG_SNAPSHOT_DIFF_SQL
+
+    tables = os.path.join(data_root, folder)
+    got = jobs.catalog_snapshot_diff(spark, tables).collect()
+    rows_equal(got, duck(tables).execute(CATALOG_SNAPSHOT_DIFF_SQL).fetchall())
