@@ -118,3 +118,30 @@ def explode_items(pages: DataFrame) -> DataFrame:
 def page_items(result_pages: DataFrame, offset_limit: int = OFFSET_LIMIT) -> DataFrame:
     """Items kept by the stop rules: one row per (load, term, offset, position) with the item id."""
     return explode_items(kept_pages(parse_pages(result_pages), offset_limit)).select(*PAGE_KEYS, "position", "id")
+
+
+# DuckDB statement of the kept items: a recursive walk of each (load, term) chain.
+PAGE_ITEMS_SQL = """
+WITH RECURSIVE
+p AS (SELECT DISTINCT ON (batch_id, search_key, start_index) * FROM result_pages),
+k AS (
+  SELECT batch_id, search_key, start_index, max_results, body,
+         CASE WHEN status IS NULL OR body IS NULL OR NOT json_valid(body) THEN 0
+              WHEN status <> 200 THEN 1 ELSE 2 END AS kind,
+         CAST(CASE WHEN json_valid(body) THEN coalesce(json_array_length(body, '$.items'), 0) ELSE 0 END AS BIGINT) AS n
+  FROM p),
+walk AS (
+  SELECT * FROM k WHERE start_index = 0
+  UNION ALL
+  SELECT k.* FROM walk w JOIN k
+    ON k.batch_id = w.batch_id AND k.search_key = w.search_key AND k.start_index = w.start_index + w.max_results
+  WHERE w.kind = 2 AND w.n >= w.max_results AND w.start_index + w.max_results < 1000),
+dropped AS (SELECT DISTINCT batch_id, search_key FROM walk WHERE kind = 0),
+kept AS (
+  SELECT w.* FROM walk w
+  WHERE w.kind = 2 AND NOT EXISTS (
+    SELECT 1 FROM dropped d WHERE d.batch_id = w.batch_id AND d.search_key = w.search_key))
+SELECT batch_id, search_key, start_index, CAST(i AS INTEGER) AS position,
+       json_extract_string(body, '$.items[' || i || '].id') AS id
+FROM kept, range(n) t(i)
+"""

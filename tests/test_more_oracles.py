@@ -48,3 +48,11 @@ def test_snapshot_diff_matches_duckdb(spark, data_root, folder):
     tables = os.path.join(data_root, folder)
     got = jobs.catalog_snapshot_diff(spark, tables).collect()
     rows_equal(got, duck(tables).execute(CATALOG_SNAPSHOT_DIFF_SQL).fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_page_items_match_duckdb(spark, data_root, folder):
+    from shelfmark.sources.pages import PAGE_ITEMS_SQL
+
+    tables = os.path.join(data_root, folder)
+    rows_equal(jobs.page_items(spark, tables).collect(), duck(tables).execute(PAGE_ITEMS_SQL).fetchall())
