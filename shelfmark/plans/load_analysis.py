@@ -80,6 +80,27 @@ def term_fetch_summary(result_pages: DataFrame) -> DataFrame:
     )
 
 
+def _term_fetch_summary_sql() -> str:
+    from shelfmark.sources.pages import PAGE_ITEMS_SQL
+
+    return f"""
+WITH p AS (SELECT DISTINCT ON (batch_id, search_key, start_index) * FROM result_pages),
+s AS (SELECT search_key, count(DISTINCT batch_id) AS loads, count(*) AS pages,
+             count(*) FILTER (WHERE status = 200) AS ok_pages, count(*) FILTER (WHERE status = 429) AS rate_limited,
+             count(*) FILTER (WHERE status IS NULL) AS failed, max(fetched_at) AS last_fetched_at
+      FROM p GROUP BY search_key),
+i AS (SELECT search_key, count(*) AS kept_items, count(DISTINCT id) AS distinct_books
+      FROM ({PAGE_ITEMS_SQL}) GROUP BY search_key)
+SELECT s.search_key, loads, pages, ok_pages, rate_limited, failed, coalesce(kept_items, 0) AS kept_items,
+       coalesce(distinct_books, 0) AS distinct_books, last_fetched_at
+FROM s LEFT JOIN i USING (search_key)
+"""
+
+
+# DuckDB statement of the per-term fetch summary.
+TERM_FETCH_SUMMARY_SQL = _term_fetch_summary_sql()
+
+
 def batch_status_summary(load_batches: DataFrame, result_pages: DataFrame, volumes: DataFrame) -> DataFrame:
     """Per load in the run log: distinct landed rows, terms and duration."""
     pages = (

@@ -56,3 +56,11 @@ def test_page_items_match_duckdb(spark, data_root, folder):
 
     tables = os.path.join(data_root, folder)
     rows_equal(jobs.page_items(spark, tables).collect(), duck(tables).execute(PAGE_ITEMS_SQL).fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_term_fetch_summary_matches_duckdb(spark, data_root, folder):
+    from shelfmark.plans.load_analysis import TERM_FETCH_SUMMARY_SQL
+
+    tables = os.path.join(data_root, folder)
+    rows_equal(jobs.term_fetch_summary(spark, tables).collect(), duck(tables).execute(TERM_FETCH_SUMMARY_SQL).fetchall())
