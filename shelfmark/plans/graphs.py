@@ -41,3 +41,36 @@ def coauthor_components(books: DataFrame) -> DataFrame:
 def author_rank(books: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of individual authors on the co-authorship graph weighted by shared books."""
     return coauthor_pagerank(_incidence(books), damping=damping).select(F.col("name").alias("author"), "rank")
+
+
+# DuckDB statements of the two component queries: a recursive reachability
+# closure, fine for checking small catalogs.
+_NAMES_SQL = r"""
+SELECT DISTINCT book_id, regexp_replace(p, '^\s+|\s+$', '', 'g') AS name
+FROM (SELECT book_id, unnest(string_split(book_authors, ',')) AS p FROM books WHERE book_authors IS NOT NULL)
+WHERE regexp_replace(p, '^\s+|\s+$', '', 'g') <> ''
+"""
+
+COAUTHOR_COMPONENTS_SQL = f"""
+WITH RECURSIVE n AS ({_NAMES_SQL}),
+e AS (SELECT DISTINCT a.name AS src, b.name AS dst FROM n a JOIN n b USING (book_id) WHERE a.name <> b.name),
+r(node, reach) AS (
+  SELECT DISTINCT name, name FROM n
+  UNION
+  SELECT r.node, e.dst FROM r JOIN e ON e.src = r.reach)
+SELECT node AS author, min(reach) AS component_id, count(*) AS component_size FROM r GROUP BY node
+"""
+
+ISBN_WORK_CLUSTERS_SQL = """
+WITH RECURSIVE el AS (
+  SELECT book_id, unnest(string_split(industryIdentifiers, ',')) AS e FROM books WHERE industryIdentifiers IS NOT NULL),
+ids AS (
+  SELECT DISTINCT book_id, split_part(e, ':', 1) AS t, substr(e, strpos(e, ':') + 1) AS v
+  FROM el WHERE strpos(e, ':') > 0 AND split_part(e, ':', 1) IN ('ISBN_13', 'ISBN_10')),
+e AS (SELECT DISTINCT a.book_id AS src, b.book_id AS dst FROM ids a JOIN ids b USING (t, v) WHERE a.book_id <> b.book_id),
+r(node, reach) AS (
+  SELECT DISTINCT book_id, book_id FROM ids
+  UNION
+  SELECT r.node, e.dst FROM r JOIN e ON e.src = r.reach)
+SELECT node AS book_id, min(reach) AS cluster_id, count(*) AS cluster_size FROM r GROUP BY node
+"""

@@ -64,3 +64,12 @@ def test_term_fetch_summary_matches_duckdb(spark, data_root, folder):
 
     tables = os.path.join(data_root, folder)
     rows_equal(jobs.term_fetch_summary(spark, tables).collect(), duck(tables).execute(TERM_FETCH_SUMMARY_SQL).fetchall())
+
+
+@pytest.mark.parametrize("name", ["isbn_work_clusters", "coauthor_components"])
+def test_components_match_duckdb(spark, data_root, name):
+    from shelfmark.plans import graphs
+
+    tables = os.path.join(data_root, "sf0.01")
+    sql = {"isbn_work_clusters": graphs.ISBN_WORK_CLUSTERS_SQL, "coauthor_components": graphs.COAUTHOR_COMPONENTS_SQL}
+    rows_equal(getattr(jobs, name)(spark, tables).collect(), duck(tables).execute(sql[name]).fetchall())
