@@ -89,12 +89,12 @@ BROADCAST_IDS = 2_000_000
 def merge_folded_checked(books: DataFrame, folded: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
     """``merge_folded``, without shuffling the catalog when the load is proven small.
 
-    The folded rows are counted first.  Up to ``broadcast_ids`` of them are
+    The folded rows are counted first (pass a stored or cached fold, so the
+    count does not recompute it).  Up to ``broadcast_ids`` of them are
     broadcast: catalog rows are updated map-side by a broadcast left join,
     and new ids are found by a map-side semi-join of the catalog's id column
     alone.  Larger loads take the shuffle join.
     """
-    folded = folded.persist()
     if folded.count() > broadcast_ids:
         return merge_folded(books, folded)
     small = F.broadcast(folded)
