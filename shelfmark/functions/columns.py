@@ -18,7 +18,7 @@ def year_num(year: Column | str) -> Column:
     """Integer value of the leading ASCII digits of a year string.
 
     '' and other strings without leading digits give 0, '201?' gives 201 and
-    NULL stays NULL, as an unsigned cast in the catalog's original SQL did.
+    NULL stays NULL, the way an unsigned SQL cast of a year string behaves.
     """
     y = _c(year)
     digits = F.regexp_extract(y, r"^[0-9]+", 0)

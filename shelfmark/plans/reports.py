@@ -1,11 +1,11 @@
 """The twenty catalog reports.
 
-Each report is a function ``books -> DataFrame`` over a catalog scan.  The
-reports keep the semantics of the catalog's original SQL, including where a
-title says more than the query does: "publisher" is the whole author string,
-the discount formula finds retail prices more than 25% above list, and a
-"consecutive years" author needs three run starts.  Where the original left
-ties open, the group key or book_id breaks them so results are deterministic.
+Each report is a function ``books -> DataFrame`` over a catalog scan.  Each
+computes exactly what its query states, including where a title says more
+than the query does: "publisher" is the whole author string, the discount
+formula finds retail prices more than 25% above list, and a "consecutive
+years" author needs three run starts.  Where a query leaves ties open, the
+group key or book_id breaks them so results are deterministic.
 
 Text compares as exact binary strings; means are exact sums divided once
 (``exact_mean``).  Each report also has a DuckDB statement of the same
