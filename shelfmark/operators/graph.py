@@ -30,35 +30,49 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iterations: int = 200) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of each node to the smallest node of its neighbourhood."""
+    both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
+    )
+    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    return both.filter(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    moved = edges.join(least, "hi").filter(F.col("lo") != F.col("m"))
+    return moved.select(F.col("lo").alias("hi"), F.col("m").alias("lo")).union(
+        least.select("hi", F.col("m").alias("lo"))
+    )
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
     ``nodes`` has column ``node``; ``edges`` has ``src`` and ``dst`` (either
-    direction).  Each round every node takes the smallest label among itself
-    and its neighbours, then jumps to its label's label (pointer jumping), so
-    long chains collapse in a logarithmic number of rounds.  Returns (node, label).
+    direction).  Large-star and small-star steps alternate until the edges no
+    longer change: by then every node is linked straight to its component's
+    smallest node.  Long chains halve in every round, so the rounds grow with
+    the logarithm of the longest chain, and no round has more edges than the
+    one before.  Returns (node, label).
     """
     stage = StageWriter(nodes.sparkSession, "components")
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = stage(both.distinct())
-    labels = stage(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iterations):
-        heard = both.join(labels.select(F.col("node").alias("src"), "label"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        best = labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
-        parent = best.select(F.col("node").alias("label"), F.col("label").alias("pl"))
-        jumped = best.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("pl", "label")).alias("label")
-        )
-        compared = jumped.join(labels.withColumnRenamed("label", "old"), "node")
-        written, seen = stage.observed(
-            compared, changed=F.count_if(F.col("label") != F.col("old"))
-        )
-        labels = written.drop("old")
-        if seen["changed"] == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_iterations} rounds")
+    mark = {"n": F.count(F.lit(1)), "sig": F.bit_xor(F.xxhash64("hi", "lo"))}
+    pairs = edges.filter(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo")
+    )
+    pairs, before = stage.observed(pairs.distinct(), **mark)
+    while before["n"]:
+        pairs, after = stage.observed(_small_star(_large_star(pairs).distinct()).distinct(), **mark)
+        stage.drop(stage.count - 2)
+        if after == before:
+            break
+        before = after
+    return nodes.select("node").distinct().join(pairs.withColumnRenamed("hi", "node"), "node", "left").select(
+        "node", F.coalesce("lo", "node").alias("label")
+    )
 
 
 def component_sizes(labels: DataFrame) -> DataFrame:

@@ -44,7 +44,8 @@ class StageWriter:
     """Cuts lineage by writing intermediate tables under one run folder and reading them back.
 
     Each stage gets its own numbered sub-folder, so a restarted stage never
-    reads another stage's partial output.
+    reads another stage's partial output.  ``drop`` removes a stage that this
+    writer made and that nothing reads any more.
     """
 
     def __init__(self, spark: SparkSession, job: str):
@@ -53,10 +54,10 @@ class StageWriter:
         self.count = 0
 
     def __call__(self, df):
-        path = join_path(self.folder, f"stage-{self.count:05d}")
+        path = self._path(self.count)
         self.count += 1
         df.write.parquet(path)
-        return self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def observed(self, df, **metrics):
         """Write ``df`` like ``__call__`` and return it with ``metrics`` computed by the same job."""
@@ -65,3 +66,11 @@ class StageWriter:
         seen = Observation(f"stage-{self.count}")
         back = self(df.observe(seen, *[m.alias(k) for k, m in metrics.items()]))
         return back, seen.get
+
+    def drop(self, stage: int) -> None:
+        """Delete the written stage number ``stage``."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._path(stage))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+    def _path(self, stage: int) -> str:
+        return join_path(self.folder, f"stage-{stage:05d}")

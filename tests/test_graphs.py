@@ -113,3 +113,10 @@ def test_author_rank_matches_dense_pagerank(spark, data_root):
     assert abs(sum(got.values()) - 1) < 1e-9
     for name in names:
         assert abs(got[name] - r[idx[name]]) <= 1e-4 * r[idx[name]], name
+
+
+def test_long_chain_with_its_smallest_node_at_the_far_end(spark):
+    n = 1000
+    chain = spark.range(1, n).select(F.col("id").alias("src"), F.when(F.col("id") < n - 1, F.col("id") + 1).otherwise(0).alias("dst"))
+    labels = connected_components(spark.range(n + 1).withColumnRenamed("id", "node"), chain)
+    assert {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()} == {0: n, n: 1}
