@@ -6,8 +6,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force as bf
+from shelfmark.operators.graph import connected_components
 from shelfmark.plans import graphs
 from shelfmark.sources.catalog import catalog_scan
 
