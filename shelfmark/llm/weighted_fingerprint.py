@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-POSITIONS = 32
+POSITIONS = 48
 #: Positions worked out per row: few enough for the JVM to compile the generated code.
 AT_ONCE = 2
 WHITE_SPACE = "\t\n\x0b\f\r"
