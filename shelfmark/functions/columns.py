@@ -29,18 +29,18 @@ def year_num(year: Column | str) -> Column:
 def four_digit_year(year: Column | str) -> Column:
     """The year as int when it is exactly four ASCII digits, else NULL."""
     y = _c(year)
-    return F.when(y.rlike(r"^[0-9]{4}$"), y.cast("int"))
+    return F.when(y.rlike(r"^[0-9]{4}\z"), y.cast("int"))
 
 
 def exact_mean(x: Column | str) -> Column:
     """Mean of the non-NULL values as double, from an exact sum.
 
-    Sums of decimals and integers are exact in Spark; only the final division
-    happens in floating point, so the mean does not depend on how rows were
-    partitioned.  No values gives NULL.
+    The catalog's numbers have at most two decimal places, so sums of
+    hundredths are whole numbers.  One division then gives equal means the
+    same double, however many values each has.  No values gives NULL.
     """
     v = _c(x)
-    return F.try_divide(F.sum(v).cast("double"), F.count(v))
+    return F.try_divide((F.sum(v) * 100).cast("double"), F.count(v) * 100)
 
 
 def trim_space(s: Column | str) -> Column:

@@ -223,13 +223,13 @@ def ingest_pages_to_catalog(spark, tables_dir):
     return _ingest.write_load(result, run_folder(spark, "ingest_pages_to_catalog"))
 
 
-def resume_ingest_after_stop(spark, tables_dir):
-    """Load-by-load ingest with durable progress in a fresh state folder."""
+def resume_ingest_after_stop(spark, tables_dir, state: str | None = None):
+    """Load-by-load ingest with durable progress. Name the same ``state`` folder again to go on after a stop."""
     return _ingest.resume_ingest(
         spark,
         books(spark, tables_dir),
         read_table(spark, tables_dir, "volumes"),
-        run_folder(spark, "resume_ingest"),
+        state or run_folder(spark, "resume_ingest"),
     )
 
 
@@ -357,16 +357,21 @@ def stream_latest_term_fetch(spark, tables_dir):
     )
 
 
-def stream_page_items(spark, tables_dir):
-    run = run_folder(spark, "stream_page_items")
+def stream_page_items(spark, tables_dir, state: str | None = None):
+    """Kept items as pages arrive. Name the same ``state`` folder again to go on after a stop."""
+    run = state or run_folder(spark, "stream_page_items")
     return st.stream_page_items(
         spark, table_path(tables_dir, "result_pages"), join_path(run, "out"), join_path(run, "state")
     )
 
 
-def stream_volume_upsert(spark, tables_dir):
+def stream_volume_upsert(spark, tables_dir, state: str | None = None):
+    """The catalog as volume files land. Name the same ``state`` folder again to go on after a stop."""
     return st.stream_volume_upsert(
-        spark, books(spark, tables_dir), table_path(tables_dir, "volumes"), run_folder(spark, "stream_volume_upsert")
+        spark,
+        books(spark, tables_dir),
+        table_path(tables_dir, "volumes"),
+        state or run_folder(spark, "stream_volume_upsert"),
     )
 
 

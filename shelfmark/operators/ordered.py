@@ -6,7 +6,7 @@ partitioned by key would order all rows of a key in one task, so a key
 holding a third of the data would stall one executor.  Instead the rows are
 range-partitioned on (key, order) -- a hot key spreads over many ranges --
 and sorted within each range; each range compares neighbouring rows with
-vectorized pandas, and the first row of each range is settled against the
+vectorized Arrow functions, and the first row of each range is settled against the
 last row of the range before it (one row per range, broadcast).
 """
 
@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import sys
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,41 +28,26 @@ from shelfmark.session import StageWriter
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _same(a: pd.Series, b: pd.Series) -> pd.Series:
-    return (a == b) | (a.isna() & b.isna())
-
-
 # Kinds of rows the per-range pass emits.
 KEPT, BOUNDARY, LAST = 0, 1, 2
 
 
-def _marker(key: str, values: list[str]):
-    def mark(batches):
-        prev = None
-        tail = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            before = pdf[[key, *values]].shift(1)
-            if prev is not None:
-                before.iloc[0] = prev
-            same = _same(pdf[key], before[key])
-            for v in values:
-                same &= _same(pdf[v], before[v])
-            kind = pd.Series(KEPT, index=pdf.index, dtype="int32")
-            if prev is None:
-                kind.iloc[0] = BOUNDARY
-                same.iloc[0] = False
-            prev = pdf[[key, *values]].iloc[-1]
-            tail = pdf.iloc[[-1]].copy()
-            out = pdf[~same].copy()
-            out["_kind"] = kind[~same]
-            yield out
-        if tail is not None:
-            tail["_kind"] = LAST
-            yield tail
-
-    return mark
+def _mark(batches):
+    """Rows whose ``_state`` differs from the row before, each range's first row and its last."""
+    prev = tail = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        state = batch.column("_state")
+        before = pa.concat_arrays([pa.array([prev], state.type), state.slice(0, batch.num_rows - 1)])
+        changed = pc.fill_null(pc.not_equal(state, before), True)
+        kinds = np.full(batch.num_rows, KEPT, np.int32)
+        if prev is None:
+            kinds[0] = BOUNDARY
+        prev, tail = state[-1].as_py(), batch.slice(batch.num_rows - 1)
+        yield batch.append_column("_kind", pa.array(kinds)).filter(changed)
+    if tail is not None:
+        yield tail.append_column("_kind", pa.array([LAST], pa.int32()))
 
 
 def changed_rows(df: DataFrame, key: str, order: list[str], values: list[str], ranges: int | None = None) -> DataFrame:
@@ -80,19 +67,15 @@ def changed_rows(df: DataFrame, key: str, order: list[str], values: list[str], r
         .repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in (key, *order)])
         .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in (key, *order)])
         .withColumn("_range", F.spark_partition_id())
+        .withColumn("_state", F.to_json(F.struct(key, *values)))
     )
     out_schema = T.StructType(list(ranged.schema.fields) + [T.StructField("_kind", T.IntegerType())])
-    marked = StageWriter(spark, "changes")(ranged.mapInPandas(_marker(key, values), out_schema))
+    marked = StageWriter(spark, "changes")(ranged.mapInArrow(_mark, out_schema))
     # one row per non-empty range; the range before a boundary is the nearest
     # non-empty one
-    last = marked.filter(F.col("_kind") == LAST).select(
-        "_range", F.struct(*[F.col(c) for c in (key, *values)]).alias("_last")
-    )
-    prior = last.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_prev"))
+    last = marked.filter(F.col("_kind") == LAST).select("_range", "_state")
+    prior = last.select("_range", F.lag("_state").over(Window.orderBy("_range")).alias("_prev"))
     inner = marked.filter(F.col("_kind") == KEPT)
     settled = marked.filter(F.col("_kind") == BOUNDARY).join(F.broadcast(prior), "_range", "left")
-    unchanged = F.col("_prev").isNotNull() & F.equal_null(F.col("_prev")[key], F.col(key))
-    for v in values:
-        unchanged = unchanged & F.equal_null(F.col("_prev")[v], F.col(v))
-    kept_edges = settled.filter(~unchanged).drop("_prev")
-    return inner.unionByName(kept_edges).drop("_range", "_kind")
+    kept_edges = settled.filter(~F.equal_null("_prev", "_state")).drop("_prev")
+    return inner.unionByName(kept_edges).drop("_range", "_state", "_kind")

@@ -77,38 +77,11 @@ def _merged_columns(known, landed) -> list:
 
 
 def merge_folded(books: DataFrame, folded: DataFrame) -> DataFrame:
-    """Apply folded landed rows (``fold_landed``) to a catalog snapshot with one shuffle join."""
+    """Apply folded landed rows (``fold_landed``) to a catalog snapshot, with one join whatever their number."""
     j = books.join(folded, books["book_id"] == folded["_vid"], "full_outer")
     return j.select(*_merged_columns(F.col("book_id").isNotNull(), F.col("_vid").isNotNull()))
 
 
-# Largest number of folded ids sent to every task instead of shuffling the catalog.
-BROADCAST_IDS = 2_000_000
-
-
-def merge_folded_checked(books: DataFrame, folded: DataFrame, broadcast_ids: int = BROADCAST_IDS) -> DataFrame:
-    """``merge_folded``, without shuffling the catalog when the load is proven small.
-
-    The folded rows are counted first (pass a stored or cached fold, so the
-    count does not recompute it).  Up to ``broadcast_ids`` of them are
-    broadcast: catalog rows are updated map-side by a broadcast left join,
-    and new ids are found by a map-side semi-join of the catalog's id column
-    alone.  Larger loads take the shuffle join.
-    """
-    if folded.count() > broadcast_ids:
-        return merge_folded(books, folded)
-    small = F.broadcast(folded)
-    kept = books.join(small, books["book_id"] == folded["_vid"], "left").select(
-        *_merged_columns(F.lit(True), F.col("_vid").isNotNull())
-    )
-    seen = books.select(F.col("book_id").alias("_vid")).join(F.broadcast(folded.select("_vid")), "_vid", "left_semi")
-    fresh = folded.join(F.broadcast(seen), "_vid", "left_anti").select(
-        *[F.lit(None).alias(c) for c in BOOK_COLUMNS], "_vid", "_first", "_last"
-    )
-    fresh = fresh.select(*_merged_columns(F.lit(False), F.lit(True)))
-    return kept.unionByName(fresh)
-
-
 def upsert(books: DataFrame, accepted_rows: DataFrame) -> DataFrame:
     """The catalog after applying ``accepted_rows`` (flattened, not refused) to ``books``."""
     return merge_folded(books, fold_landed(accepted_rows))

@@ -496,7 +496,7 @@ def true_discount_books(books: DataFrame, threshold: int = 20) -> DataFrame:
             "book_title",
             lst.alias("list_price"),
             ret.alias("retail_price"),
-            ((F.lit(1.0) - ret.cast("double") / lst.cast("double")) * 100).alias("discount_percentage"),
+            ((F.lit(1.0) - (ret * 100).cast("double") / (lst * 100).cast("double")) * 100).alias("discount_percentage"),
         )
         .orderBy(F.col("discount_percentage").desc_nulls_last(), F.col("book_id").asc_nulls_first())
     )

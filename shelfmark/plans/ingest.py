@@ -21,13 +21,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from shelfmark.operators.normalize import flatten
 from shelfmark.operators.reject import accepted, rejected, reject_reason
-from shelfmark.operators.upsert import fold_landed, merge_folded_checked, upsert
+from shelfmark.operators.upsert import fold_landed, merge_folded, upsert
 from shelfmark.schema import ARRIVAL_KEYS, BOOK_COLUMNS, BOOKS_SCHEMA, RAW_VOLUME
-from shelfmark.session import join_path
+from shelfmark.session import join_path, read_if_present
 from shelfmark.sources.catalog import catalog_scan
 from shelfmark.sources.pages import explode_items, kept_pages, parse_pages
 
@@ -230,11 +229,9 @@ CATALOG_SNAPSHOT_DIFF_SQL = _snapshot_diff_sql()
 
 # ---------------------------------------------------------------- resumable load-by-load ingest
 def _progress(spark: SparkSession, state: str) -> list:
-    try:
-        rows = spark.read.parquet(join_path(state, "progress", "*")).collect()
-    except AnalysisException:
-        return []
-    return sorted(rows, key=lambda r: r["step"])
+    """Committed loads in order. A marker counts once its file is complete; what a stop left behind does not."""
+    marks = read_if_present(spark, join_path(state, "progress", "*"), "step int, batch_id bigint, snapshot string")
+    return sorted(marks.collect(), key=lambda r: r["step"]) if marks else []
 
 
 def resume_ingest(
@@ -261,26 +258,28 @@ def resume_ingest(
     committed = {r["batch_id"] for r in done}
     step = len(done)
     attempt = uuid.uuid4().hex
-    ok, refused = split_landed(flatten(volumes))
+    landed = [r["batch_id"] for r in volumes.select("batch_id").distinct().orderBy("batch_id").collect()]
+    loads = [batch_id for batch_id in landed if batch_id not in committed]
+    if not loads:
+        return current
+    refused = split_landed(flatten(volumes))[1]
+    ok = split_landed(flatten(volumes.filter(F.col("batch_id").isin(loads))))[0]
     refused.write.mode("overwrite").partitionBy("batch_id").parquet(join_path(state, "quarantine"))
     folded_path = join_path(state, "folded", attempt)
     fold_landed(ok, by=("batch_id",)).write.partitionBy("batch_id").parquet(folded_path)
     folded = spark.read.parquet(folded_path)
-    loads = [r["batch_id"] for r in volumes.select("batch_id").distinct().orderBy("batch_id").collect()]
     applied = 0
     for batch_id in loads:
-        if batch_id in committed:
-            continue
         if stop_after is not None and applied >= stop_after:
             break
         snap = join_path(state, "snapshots", f"{step:08d}-{batch_id}-{attempt}")
-        merge_folded_checked(current, folded.filter(F.col("batch_id") == batch_id).drop("batch_id")).write.mode(
+        merge_folded(current, folded.filter(F.col("batch_id") == batch_id).drop("batch_id")).write.mode(
             "errorifexists"
         ).parquet(snap)
         marker = spark.createDataFrame(
             [(step, batch_id, snap)], "step int, batch_id bigint, snapshot string"
         ).coalesce(1)
-        marker.write.mode("errorifexists").parquet(join_path(state, "progress", f"{step:08d}"))
+        marker.write.mode("errorifexists").parquet(join_path(state, "progress", f"{step:08d}-{attempt}"))
         current = catalog_scan(spark, snap)
         step += 1
         applied += 1

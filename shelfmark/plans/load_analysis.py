@@ -476,7 +476,7 @@ def author_year_multi_publisher(volumes: DataFrame) -> DataFrame:
         )
     )
     rows = volumes.filter(
-        F.col("id").isNotNull() & F.col("volumeInfo.publisher").isNotNull() & year.rlike(r"^[0-9]{4}$")
+        F.col("id").isNotNull() & F.col("volumeInfo.publisher").isNotNull() & year.rlike(r"^[0-9]{4}\z")
     ).select(
         F.explode(names).alias("author"),
         year.alias("year"),

@@ -9,11 +9,13 @@ from pyspark.sql import types as T
 from shelfmark.plans.reports import REPORTS
 from shelfmark.session import StageWriter, join_path
 
-# CSV settings that keep '' apart from NULL and survive commas, quotes and
-# line breaks inside values.
+# CSV settings that keep every text as it is. NULL is written as the NUL
+# character, which no stored text consists of, so it differs from '' and all else.
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "\\N",
+    "nullValue": "\0",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",

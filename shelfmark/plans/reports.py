@@ -161,7 +161,7 @@ def discounted_books(books: DataFrame, threshold: int = 20) -> DataFrame:
             "book_title",
             retail.alias("retail_price"),
             lst.alias("sale_price"),
-            ((F.lit(1.0) - lst.cast("double") / retail.cast("double")) * 100).alias("discount_percentage"),
+            ((F.lit(1.0) - (lst * 100).cast("double") / (retail * 100).cast("double")) * 100).alias("discount_percentage"),
         )
         .orderBy(_desc("discount_percentage"), _asc("book_id"))
         .drop("book_id")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 
@@ -40,6 +41,16 @@ def join_path(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str):
+    """The Parquet rows at ``path``, or None if nothing is there yet; any other trouble is an error."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class StageWriter:
     """Cuts lineage by writing intermediate tables under one run folder and reading them back.
 

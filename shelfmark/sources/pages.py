@@ -38,19 +38,30 @@ DISCARD, STOP, OK = 0, 1, 2
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``items`` (raw JSON per item) and an outcome ``kind``; copies are kept."""
-    parsed = pages.withColumn("_p", F.from_json("body", BODY_SCHEMA, _JSON_OPTIONS))
+    """Pages with ``items`` (raw JSON per item) and an outcome ``kind``; copies are kept.
+
+    Spark's JSON reader also takes empty bodies, single quotes and text after
+    the value.  So the body is judged as the only element of a JSON array.
+    """
+    parsed = pages.withColumn("_p", F.from_json("body", BODY_SCHEMA, _JSON_OPTIONS)).withColumn(
+        "_v", F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
+    )
+    valid = F.coalesce(F.size(F.try_variant_get("_v", "$", "array<variant>")) == 1, F.lit(False))
+    has_items = F.try_variant_get("_v", "$[0].items", "array<variant>").isNotNull()
     kind = (
-        F.when(
-            F.col("status").isNull() | F.col("body").isNull() | F.col("_p._corrupt").isNotNull(), F.lit(DISCARD)
-        )
+        F.when(F.col("status").isNull() | ~valid, F.lit(DISCARD))
         .when(F.col("status") != 200, F.lit(STOP))
         .otherwise(F.lit(OK))
     )
-    items = F.coalesce(F.col("_p.items"), F.array().cast("array<string>"))
+    items = F.coalesce(F.when(has_items, F.col("_p.items")), F.array().cast("array<string>"))
     return parsed.select(*pages.columns, kind.alias("kind"), items.alias("items")).drop("body")
 
 
+def page_ids(pages: DataFrame) -> DataFrame:
+    """``parse_pages`` with each item cut down to its id."""
+    return parse_pages(pages).withColumn("items", F.transform("items", lambda item: F.get_json_object(item, "$.id")))
+
+
 def chain_walk(summaries: Column, offset_limit: int = OFFSET_LIMIT) -> Column:
     """Walk an array of page summaries sorted by offset; returns the kept offsets.
 
@@ -115,9 +126,14 @@ def explode_items(pages: DataFrame) -> DataFrame:
     )
 
 
+def kept_ids(pages: DataFrame, offset_limit: int = OFFSET_LIMIT) -> DataFrame:
+    """The stop rules on pages from ``page_ids``: one row per (load, term, offset, position) with the item id."""
+    return kept_pages(pages, offset_limit).select(*PAGE_KEYS, F.posexplode("items").alias("position", "id"))
+
+
 def page_items(result_pages: DataFrame, offset_limit: int = OFFSET_LIMIT) -> DataFrame:
     """Items kept by the stop rules: one row per (load, term, offset, position) with the item id."""
-    return explode_items(kept_pages(parse_pages(result_pages), offset_limit)).select(*PAGE_KEYS, "position", "id")
+    return kept_ids(page_ids(result_pages), offset_limit)
 
 
 # DuckDB statement of the kept items: a recursive walk of each (load, term) chain.

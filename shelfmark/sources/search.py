@@ -92,15 +92,15 @@ def _ends(status, body, size: int) -> bool:
         parsed = json.loads(body)
     except ValueError:
         return True
-    items = parsed.get("items", []) if isinstance(parsed, dict) else []
-    return len(items) < size
+    items = parsed.get("items") if isinstance(parsed, dict) else None
+    return not isinstance(items, list) or len(items) < size
 
 
 def _fetcher(transport, batch_id: int, offset_limit: int):
     def fetch(frames):
         for terms in frames:
-            out = []
             for t in terms.itertuples(index=False):
+                out = []
                 size = int(t.max_results)
                 for start in range(0, offset_limit, size):
                     status, body, error = transport(t.search_key, start, size, t.lang_restrict)
@@ -108,7 +108,6 @@ def _fetcher(transport, batch_id: int, offset_limit: int):
                                 datetime.now(timezone.utc)))
                     if _ends(status, body, size):
                         break
-            if out:
                 yield pd.DataFrame(
                     out,
                     columns=["batch_id", "search_key", "start_index", "max_results", "status", "body", "error",
@@ -121,12 +120,16 @@ def _fetcher(transport, batch_id: int, offset_limit: int):
 def fetch_search_pages(
     search_terms: DataFrame, transport, batch_id: int, offset_limit: int = OFFSET_LIMIT, tasks: int | None = None
 ) -> DataFrame:
-    """Result pages for every active term with a page size of at least 1."""
+    """Result pages for every active term with a page size of at least 1.
+
+    Terms are spread over ``tasks`` tasks, by default as many as run at once;
+    a task holds one term's responses at a time.
+    """
     active = search_terms.filter(F.col("active") & (F.col("max_results") >= 1)).select(
         "term_id", "search_key", "max_results", "lang_restrict"
     )
-    if tasks:
-        active = active.repartition(tasks, "term_id")
+    tasks = tasks or search_terms.sparkSession.sparkContext.defaultParallelism
+    active = active.repartition(tasks, "term_id")
     schema = RESULT_PAGES_SCHEMA.fields
     fetched_schema = ", ".join(
         f"{f.name} {f.dataType.simpleString()}" for f in schema if f.name != "page_id"

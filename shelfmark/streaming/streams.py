@@ -9,29 +9,19 @@ would start the same queries with a processing-time trigger instead.
 
 from __future__ import annotations
 
-import sys
+import uuid
 
-import json
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
 from shelfmark.operators.normalize import flatten
 from shelfmark.operators.reject import accepted, reject_reason, rejected
-from shelfmark.operators.upsert import BROADCAST_IDS, fold_landed, merge_folded
+from shelfmark.operators.upsert import fold_landed, merge_folded
 from shelfmark.schema import OFFSET_LIMIT, RESULT_PAGES_SCHEMA, VOLUMES_SCHEMA
-from shelfmark.session import join_path
+from shelfmark.session import join_path, read_if_present
 from shelfmark.sources.catalog import catalog_scan
-from shelfmark.sources.pages import DISCARD, OK, PAGE_KEYS, parse_pages
-
-# Python task code here ships to executors by value, so they need not have
-# this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from shelfmark.sources.pages import PAGE_KEYS, kept_ids, page_ids
 
 
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -104,119 +94,35 @@ def stream_latest_term_fetch(spark: SparkSession, pages_path: str, out: str, sta
 
 
 # ---------------------------------------------------------------- kept items as pages arrive
-_ITEM_OUT = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("search_key", T.StringType()),
-        T.StructField("start_index", T.IntegerType()),
-        T.StructField("position", T.IntegerType()),
-        T.StructField("id", T.StringType()),
-    ]
-)
-_STATE = T.StructType([T.StructField("emitted", T.BooleanType()), T.StructField("pages", T.StringType())])
-
-
-def _walk(pages: dict, offset_limit: int, finished: bool):
-    """Kept offsets if the group's outcome is settled (or ``finished``), else None."""
-    kept, offset = [], 0
-    while True:
-        p = pages.get(str(offset))
-        if p is None:
-            return kept if finished else None
-        size, kind, _ = p
-        if kind == DISCARD:
-            return []
-        if kind != OK:
-            return kept
-        kept.append(offset)
-        if len(p[2]) < size or offset + size >= offset_limit:
-            return kept
-        offset += size
-
-
-def _page_groups(offset_limit: int, lateness_ms: int):
-    def step(key, frames, state):
-        emitted, pages = (state.get if state.exists else (False, "{}"))
-        if emitted:
-            return
-        pages = json.loads(pages)
-        if state.hasTimedOut:
-            kept = _walk(pages, offset_limit, finished=True)
-        else:
-            newest = 0
-            for pdf in frames:
-                for r in pdf.itertuples(index=False):
-                    pages.setdefault(str(r.start_index), [int(r.max_results), int(r.kind), list(r.ids)])
-                    newest = max(newest, int(r.fetched_ms))
-            kept = _walk(pages, offset_limit, finished=False)
-            if kept is None:
-                state.update((False, json.dumps(pages)))
-                state.setTimeoutTimestamp(max(newest + lateness_ms, state.getCurrentWatermarkMs() + 1))
-                return
-        state.update((True, "{}"))
-        rows = [
-            (key[0], key[1], s, i, iid) for s in kept for i, iid in enumerate(pages[str(s)][2])
-        ]
-        if rows:
-            yield pd.DataFrame(rows, columns=[f.name for f in _ITEM_OUT.fields])
-
-    return step
-
-
 def stream_page_items(
-    spark: SparkSession,
-    pages_path: str,
-    out: str,
-    state: str,
-    offset_limit: int = OFFSET_LIMIT,
-    lateness: str = "3 days",
+    spark: SparkSession, pages_path: str, out: str, state: str, offset_limit: int = OFFSET_LIMIT
 ) -> DataFrame:
-    """Kept items of result pages by the stop rules, emitted once per (load, term).
+    """Kept items of result pages by the stop rules, however late or out of order the pages arrive.
 
-    State per (load, term) holds the ids of the pages seen so far.  When the
-    walk reaches an end no later page can change (a short page, an error, a
-    failed request, the offset limit) the items are emitted and the group is
-    closed; later copies or late pages of a closed group are ignored.  A walk
-    stopped by a missing page waits until the watermark passes its newest
-    page by ``lateness``, then closes with the pages it has.
+    Each page's outcome and item ids are stored as it arrives.  The stop rules
+    then run over all stored pages, so a page that arrives after a restart still
+    counts, and can lengthen or end its term's walk.
     """
-    parsed = parse_pages(read_stream(spark, pages_path, RESULT_PAGES_SCHEMA))
-    small = parsed.select(
-        "batch_id",
-        "search_key",
-        "start_index",
-        "max_results",
-        "kind",
-        F.transform("items", lambda it: F.get_json_object(it, "$.id")).alias("ids"),
-        (F.unix_micros("fetched_at") / 1000).cast("bigint").alias("fetched_ms"),
-        "fetched_at",
-    ).withWatermark("fetched_at", lateness)
-    lateness_ms = int(pd.Timedelta(lateness).total_seconds() * 1000)
-    items = small.groupBy("batch_id", "search_key").applyInPandasWithState(
-        _page_groups(offset_limit, lateness_ms),
-        _ITEM_OUT,
-        _STATE,
-        "append",
-        GroupStateTimeout.EventTimeTimeout,
-    )
+    pages = page_ids(read_stream(spark, pages_path, RESULT_PAGES_SCHEMA)).select(*PAGE_KEYS, "max_results", "kind", "items")
     q = (
-        items.writeStream.format("parquet")
+        pages.writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", state)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     run(q)
-    return spark.read.schema(_ITEM_OUT).parquet(out)
+    return kept_ids(spark.read.schema(pages.schema).parquet(out), offset_limit)
 
 
 # ---------------------------------------------------------------- catalog upsert as files land
-def _latest_snapshot(spark: SparkSession, folder: str) -> str | None:
-    try:
-        marks = spark.read.parquet(join_path(folder, "progress", "*"))
-    except AnalysisException:
+def _latest_snapshot(spark: SparkSession, folder: str, before: int | None = None) -> str | None:
+    """The snapshot of the latest micro-batch, or of the latest one before ``before``."""
+    marks = read_if_present(spark, join_path(folder, "progress", "*"), "epoch bigint, snapshot string")
+    if marks is None:
         return None
+    if before is not None:
+        marks = marks.filter(F.col("epoch") < before)
     return marks.agg(F.max_by("snapshot", "epoch")).first()[0]
 
 
@@ -245,17 +151,17 @@ def stream_volume_upsert(
     folded = fold_landed(accepted(tagged))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        prev_path = _latest_snapshot(spark, folder)
+        # A micro-batch that a stop cut short runs again: from the snapshot before it, into new folders.
+        attempt = f"{epoch:08d}-{uuid.uuid4().hex}"
+        prev_path = _latest_snapshot(spark, folder, before=epoch)
         prev = catalog_scan(spark, prev_path) if prev_path else books
         batch = batch.persist()
         changed = batch.select(F.col("_vid").alias("book_id"))
-        if batch.count() <= BROADCAST_IDS:
-            changed = F.broadcast(changed)
         fresh = merge_folded(books.join(changed, "book_id", "left_semi"), batch)
-        snap = join_path(folder, "snapshots", f"epoch-{epoch:08d}")
-        prev.join(changed, "book_id", "left_anti").unionByName(fresh).write.mode("overwrite").parquet(snap)
+        snap = join_path(folder, "snapshots", attempt)
+        prev.join(changed, "book_id", "left_anti").unionByName(fresh).write.parquet(snap)
         marker = spark.createDataFrame([(epoch, snap)], "epoch bigint, snapshot string").coalesce(1)
-        marker.write.mode("overwrite").parquet(join_path(folder, "progress", f"{epoch:08d}"))
+        marker.write.parquet(join_path(folder, "progress", attempt))
         batch.unpersist()
 
     upserts = (

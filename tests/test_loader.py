@@ -236,21 +236,6 @@ def test_snapshot_diff_renders_changes(spark):
     ]
 
 
-def test_checked_merge_paths_agree(spark, data_root):
-    from shelfmark.operators.normalize import flatten
-    from shelfmark.operators.upsert import fold_landed, merge_folded, merge_folded_checked
-
-    tables = os.path.join(data_root, "odd")
-    books = catalog_scan(spark, os.path.join(tables, "books.parquet"))
-    ok, _ = ingest.split_landed(flatten(read_table(spark, tables, "volumes")))
-    folded = fold_landed(ok)
-    shuffled = merge_folded(books, folded)
-    broadcast = merge_folded_checked(books, folded)
-    above_bound = merge_folded_checked(books, folded, broadcast_ids=0)
-    for other in (broadcast, above_bound):
-        assert shuffled.exceptAll(other).count() == 0 and other.exceptAll(shuffled).count() == 0
-
-
 def test_items_of_wrong_json_types_are_malformed(spark):
     # made-up items: good, number title, non-object, wrong array element, wrong number type
     items = [
