@@ -504,7 +504,7 @@ def true_discount_books(books: DataFrame, threshold: int = 20) -> DataFrame:
 
 TRUE_DISCOUNT_BOOKS_SQL = """
 SELECT book_id, book_title, amount_listPrice AS list_price, amount_retailPrice AS retail_price,
-       (1 - amount_retailPrice::DOUBLE / amount_listPrice::DOUBLE) * 100 AS discount_percentage
+       (1 - (amount_retailPrice * 100)::DOUBLE / (amount_listPrice * 100)::DOUBLE) * 100 AS discount_percentage
 FROM books
 WHERE amount_listPrice IS NOT NULL AND amount_retailPrice IS NOT NULL AND amount_listPrice > 0
   AND 100 * (amount_listPrice - amount_retailPrice) > 20 * amount_listPrice

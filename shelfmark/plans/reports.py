@@ -170,7 +170,7 @@ def discounted_books(books: DataFrame, threshold: int = 20) -> DataFrame:
 
 DISCOUNTED_BOOKS_SQL = """
 SELECT book_title, amount_retailPrice AS retail_price, amount_listPrice AS sale_price,
-       (1 - amount_listPrice::DOUBLE / amount_retailPrice::DOUBLE) * 100 AS discount_percentage
+       (1 - (amount_listPrice * 100)::DOUBLE / (amount_retailPrice * 100)::DOUBLE) * 100 AS discount_percentage
 FROM books
 WHERE amount_listPrice IS NOT NULL AND amount_retailPrice IS NOT NULL AND amount_retailPrice > 0
   AND 100 * (amount_retailPrice - amount_listPrice) > 20 * amount_retailPrice
