@@ -23,6 +23,7 @@ from shelfmark.plans import ingest as _ingest
 from shelfmark.plans import learning as ml
 from shelfmark.plans import load_analysis as la
 from shelfmark.plans import reports as rp
+from shelfmark.plans import term_analysis as ta
 from shelfmark.session import join_path, run_folder
 from shelfmark.streaming import streams as st
 from shelfmark.sources.catalog import catalog_scan as _scan
@@ -130,6 +131,14 @@ def isbn_duplicate_books(spark, tables_dir):
     return ca.isbn_duplicate_books(books(spark, tables_dir))
 
 
+def isbn_conflicts(spark, tables_dir):
+    return ca.isbn_conflicts(books(spark, tables_dir))
+
+
+def catalog_search(spark, tables_dir, query: str = "Data Science", k: int = 40):
+    return ca.catalog_search(books(spark, tables_dir), query, k)
+
+
 def identifier_type_counts(spark, tables_dir):
     return ca.identifier_type_counts(books(spark, tables_dir))
 
@@ -264,6 +273,28 @@ def stale_terms(spark, tables_dir):
     return la.stale_terms(read_table(spark, tables_dir, "search_terms"), read_table(spark, tables_dir, "result_pages"))
 
 
+def term_price_spread(spark, tables_dir):
+    return ta.term_price_spread(read_table(spark, tables_dir, "result_pages"))
+
+
+def term_exclusive_books(spark, tables_dir):
+    return ta.term_exclusive_books(read_table(spark, tables_dir, "volumes"), read_table(spark, tables_dir, "result_pages"))
+
+
+def unfinished_terms(spark, tables_dir):
+    return ta.unfinished_terms(read_table(spark, tables_dir, "search_terms"), read_table(spark, tables_dir, "result_pages"))
+
+
+def backfill_search_keys(spark, tables_dir):
+    """Writes a catalog snapshot with its missing search terms filled in; returns each book's term."""
+    filled = ta.backfill_search_keys(
+        books(spark, tables_dir), read_table(spark, tables_dir, "volumes"), read_table(spark, tables_dir, "result_pages")
+    )
+    snapshot = join_path(run_folder(spark, "backfill_search_keys"), "catalog")
+    filled.write.parquet(snapshot)
+    return _scan(spark, snapshot).select("book_id", "search_key")
+
+
 def late_volume_rows(spark, tables_dir):
     return la.late_volume_rows(read_table(spark, tables_dir, "volumes"), read_table(spark, tables_dir, "load_batches"))
 
@@ -301,6 +332,10 @@ def isbn_work_clusters(spark, tables_dir):
     return gr.isbn_work_clusters(books(spark, tables_dir))
 
 
+def work_catalog(spark, tables_dir):
+    return gr.work_catalog(books(spark, tables_dir))
+
+
 def coauthor_components(spark, tables_dir):
     return gr.coauthor_components(books(spark, tables_dir))
 

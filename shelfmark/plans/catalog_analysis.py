@@ -13,7 +13,7 @@ Each analysis with an exactly stated result has a DuckDB statement beside it
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -186,6 +186,44 @@ FROM ids WHERE id_type = 'ISBN_13' GROUP BY id_value HAVING count(DISTINCT book_
 )
 
 
+def isbn_conflicts(books: DataFrame) -> DataFrame:
+    """ISBN-13 values whose books disagree on title or authors, case and spacing aside.
+
+    Unknown titles and authors disagree with nothing.
+    """
+    title, authors = normalize_text("book_title"), normalize_text("book_authors")
+    listings = books.select(
+        "book_id",
+        F.when((F.col("book_title") != "N/A") & (title != ""), title).alias("title"),
+        F.when(authors != "", authors).alias("author"),
+        F.explode(identifier_elements("industryIdentifiers")).alias("e"),
+    ).filter((F.col("e.id_type") == "ISBN_13") & (F.col("e.id_value") != ""))
+    known = lambda column, name: F.array_sort(F.collect_set(column)).alias(name)
+    return (
+        listings.groupBy(F.col("e.id_value").alias("isbn13"))
+        .agg(known("book_id", "book_ids"), known("title", "titles"), known("author", "authors"))
+        .filter((F.size("book_ids") >= 2) & ((F.size("titles") >= 2) | (F.size("authors") >= 2)))
+    )
+
+
+ISBN_CONFLICTS_SQL = (
+    _DUCK_ELEMENTS
+    + r""",
+n AS (SELECT book_id, book_title,
+             trim(regexp_replace(lower(book_title), '[\s\p{Z}]+', ' ', 'g')) AS title,
+             trim(regexp_replace(lower(book_authors), '[\s\p{Z}]+', ' ', 'g')) AS author FROM books),
+l AS (SELECT id_value, book_id, CASE WHEN book_title <> 'N/A' AND title <> '' THEN title END AS title,
+             nullif(author, '') AS author
+      FROM ids JOIN n USING (book_id) WHERE id_type = 'ISBN_13' AND id_value <> '')
+SELECT id_value AS isbn13, list_sort(list(DISTINCT book_id)) AS book_ids,
+       coalesce(list_sort(list(DISTINCT title) FILTER (WHERE title IS NOT NULL)), []) AS titles,
+       coalesce(list_sort(list(DISTINCT author) FILTER (WHERE author IS NOT NULL)), []) AS authors
+FROM l GROUP BY id_value
+HAVING count(DISTINCT book_id) >= 2 AND (count(DISTINCT title) >= 2 OR count(DISTINCT author) >= 2)
+"""
+)
+
+
 def identifier_type_counts(books: DataFrame) -> DataFrame:
     """Per identifier type: elements, books having one, and distinct values."""
     return _identifiers(books).groupBy("id_type").agg(
@@ -525,3 +563,62 @@ TITLE_KEYWORD_ANY_CASE_SQL = """
 SELECT book_id, book_title, book_authors AS author, year FROM books
 WHERE contains(lower(book_title), 'science') ORDER BY book_title, book_id
 """
+
+
+# ---------------------------------------------------------------- search
+def _words(text) -> F.Column:
+    """Runs of letters, marks and digits, lower-cased."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{Nd}]+"), F.lit(0))
+
+
+def _occurrences(word: str) -> F.Column:
+    return F.size(F.filter("words", lambda found: found == word))
+
+
+def catalog_search(books: DataFrame, query: str = "Data Science", k: int = 40) -> DataFrame:
+    """The ``k`` books that match a search best, by BM25 over title, subtitle and description.
+
+    A query without words finds nothing.
+    """
+    wanted = books.sparkSession.range(1).select(F.array_distinct(_words(F.lit(query)))).first()[0]
+    text = F.concat_ws(" ", *[F.coalesce(c, F.lit("")) for c in ("book_title", "book_subtitle", "book_description")])
+    hits = [f"f{i}" for i in range(len(wanted))]
+    counted = books.select("book_id", "book_title", _words(text).alias("words")).select(
+        "book_id",
+        "book_title",
+        F.size("words").alias("length"),
+        *[_occurrences(word).alias(f) for f, word in zip(hits, wanted)],
+    )
+    totals = counted.select(
+        F.struct(F.count(F.lit(1)).alias("n"), F.avg("length").alias("length"), *[F.count_if(F.col(f) > 0).alias(f) for f in hits])
+    ).scalar()
+    score, found = F.lit(0.0), F.lit(False)
+    for f in hits:
+        rarity = F.log(1 + (F.col("all.n") - F.col(f"all.{f}") + 0.5) / (F.col(f"all.{f}") + 0.5))
+        size = 1.2 * (0.25 + 0.75 * F.col("length") / F.col("all.length"))
+        score += rarity * 2.2 * F.col(f) / (F.col(f) + size)
+        found |= F.col(f) > 0
+    best = (
+        counted.filter(found)
+        .withColumn("all", totals)
+        .select("book_id", "book_title", F.round(score, 6).alias("score"))
+        .orderBy(F.desc("score"), "book_id")
+        .limit(k)
+    )
+    rank = F.row_number().over(Window.orderBy(F.desc("score"), "book_id"))
+    return best.select(rank.alias("rank"), "book_id", "book_title", "score")
+
+
+CATALOG_SEARCH_SQL = r"""
+WITH w AS (SELECT book_id, book_title, regexp_extract_all(lower(concat(coalesce(book_title, ''), ' ',
+             coalesce(book_subtitle, ''), ' ', coalesce(book_description, ''))), '[\p{L}\p{M}\p{Nd}]+') AS words FROM books),
+c AS (SELECT book_id, book_title, len(words) AS l, len(list_filter(words, lambda x: x = 'data')) AS a,
+             len(list_filter(words, lambda x: x = 'science')) AS b FROM w),
+t AS (SELECT count(*) AS n, avg(l) AS mean, count(*) FILTER (WHERE a > 0) AS na, count(*) FILTER (WHERE b > 0) AS nb FROM c),
+s AS (SELECT book_id, book_title, round(
+        ln(1 + (n - na + 0.5) / (na + 0.5)) * 2.2 * a / (a + 1.2 * (0.25 + 0.75 * l / mean))
+        + ln(1 + (n - nb + 0.5) / (nb + 0.5)) * 2.2 * b / (b + 1.2 * (0.25 + 0.75 * l / mean)), 6) AS score
+      FROM c, t WHERE a > 0 OR b > 0)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, book_id) AS INTEGER) AS rank, book_id, book_title, score
+FROM s ORDER BY score DESC, book_id LIMIT 40
+"""

@@ -35,6 +35,8 @@ _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"}
 
 # Page outcomes for the walk.
 DISCARD, STOP, OK = 0, 1, 2
+# How a walk ended; a failed one keeps nothing.
+FAILED, REFUSED, COMPLETE, MISSING = "failed", "refused", "complete", "missing"
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -62,39 +64,35 @@ def page_ids(pages: DataFrame) -> DataFrame:
     return parse_pages(pages).withColumn("items", F.transform("items", lambda item: F.get_json_object(item, "$.id")))
 
 
-def chain_walk(summaries: Column, offset_limit: int = OFFSET_LIMIT) -> Column:
-    """Walk an array of page summaries sorted by offset; returns the kept offsets.
+def walk_pages(summaries: Column, offset_limit: int = OFFSET_LIMIT) -> Column:
+    """Walk an array of page summaries by offset; returns struct(next, reason, kept).
 
     Each summary is struct(start_index, max_results, kind, n_items).  Copies of
     a page are harmless: once a page is walked the next offset moves past it.
+    ``kept`` holds the offsets of pages with items, ``next`` the offset where
+    the walk ended.  ``reason`` is NULL if it ran out of pages.
     """
     init = F.struct(
-        F.lit(0).alias("next"),
-        F.lit(False).alias("done"),
-        F.lit(False).alias("discard"),
-        F.array().cast("array<int>").alias("kept"),
+        F.lit(0).alias("next"), F.lit(None).cast("string").alias("reason"), F.array().cast("array<int>").alias("kept")
     )
 
     def step(acc: Column, p: Column) -> Column:
-        at = (~acc["done"]) & (p["start_index"] == acc["next"])
-        gap = (~acc["done"]) & (p["start_index"] > acc["next"])
+        at = acc["reason"].isNull() & (p["start_index"] == acc["next"])
+        gap = acc["reason"].isNull() & (p["start_index"] > acc["next"])
         ok = at & (p["kind"] == OK)
-        ends = (
-            gap
-            | (at & (p["kind"] != OK))
-            | (ok & ((p["n_items"] < p["max_results"]) | (p["start_index"] + p["max_results"] >= offset_limit)))
-        )
+        last = (p["n_items"] < p["max_results"]) | (p["start_index"] + p["max_results"] >= offset_limit)
         return F.struct(
             F.when(ok, p["start_index"] + p["max_results"]).otherwise(acc["next"]).alias("next"),
-            (acc["done"] | ends).alias("done"),
-            (acc["discard"] | (at & (p["kind"] == DISCARD))).alias("discard"),
+            F.when(at & (p["kind"] == DISCARD), FAILED)
+            .when(at & (p["kind"] == STOP), REFUSED)
+            .when(ok & last, COMPLETE)
+            .when(gap, MISSING)
+            .otherwise(acc["reason"])
+            .alias("reason"),
             F.when(ok, F.concat(acc["kept"], F.array(p["start_index"]))).otherwise(acc["kept"]).alias("kept"),
         )
 
-    def finish(acc: Column) -> Column:
-        return F.when(acc["discard"], F.array().cast("array<int>")).otherwise(acc["kept"])
-
-    return F.aggregate(F.array_sort(summaries), init, step, finish)
+    return F.aggregate(F.array_sort(summaries), init, step)
 
 
 def page_summary() -> Column:
@@ -110,11 +108,11 @@ def kept_pages(parsed: DataFrame, offset_limit: int = OFFSET_LIMIT) -> DataFrame
     that partitioning, so it adds no second exchange.
     """
     w = Window.partitionBy(*GROUP_KEYS)
-    kept = chain_walk(F.collect_list(page_summary()).over(w), offset_limit)
+    walk = walk_pages(F.collect_list(page_summary()).over(w), offset_limit)
     return (
-        parsed.withColumn("_kept", kept)
-        .filter(F.array_contains("_kept", F.col("start_index")))
-        .drop("_kept")
+        parsed.withColumn("_walk", walk)
+        .filter(~F.col("_walk.reason").eqNullSafe(FAILED) & F.array_contains("_walk.kept", F.col("start_index")))
+        .drop("_walk")
         .dropDuplicates(PAGE_KEYS)
     )
 
