@@ -57,10 +57,14 @@ def _is_phone(text: str) -> bool:
     return 10 <= len(_digits(text)) <= 15
 
 
+#: Where an address can begin: at the start of a run of its characters, or right after another address.
+#: Trying every place of a long run would take time with the square of its length.
+EMAIL_START = r"(?:(?<![A-Za-z0-9._%+-])|(?<=[A-Za-z0-9-])(?=[._%+]))"
+
 #: By kind: a character without which there is no match, the pattern, and the check that a match must pass.
 PATTERNS: dict[str, tuple[str, re.Pattern, Callable[[str], bool]]] = {
-    "email": ("@", re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), lambda _: True),
-    "ip": (".", re.compile(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+"), _is_ip),
+    "email": ("@", re.compile(EMAIL_START + r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"), lambda _: True),
+    "ip": (".", re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+"), _is_ip),
     "card": ("", re.compile(r"[0-9](?:[ -]?[0-9])+"), _is_card),
     "phone": ("+", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
 }
