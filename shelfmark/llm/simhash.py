@@ -158,9 +158,9 @@ def near_duplicates(
     """Group documents whose fingerprints are linked, directly or through others.
 
     Returns one row per input row: ``key``, ``text_hash`` (tells rows that
-    share a key apart), ``bits`` (the fingerprint) and ``component_id``, the
-    smallest key of the group (NULL if none of its rows has a key).  Texts
-    without words, missing ones included, share fingerprint 0.
+    share a key apart), ``bits`` (the fingerprint), ``label`` (the group) and
+    ``component_id``, the smallest key of the group (NULL if none of its rows
+    has a key).  Texts without words, missing ones included, share fingerprint 0.
     """
     stage = StageWriter(docs.sparkSession, "simhash")
     marked = stage(
@@ -172,8 +172,8 @@ def near_duplicates(
     labels = connected_components(distinct.select(F.col("bits").alias("node")), fingerprint_links(distinct, max_distance))
     labels = distinct.join(labels.withColumnRenamed("node", "bits"), "bits")
     first = labels.groupBy("label").agg(F.min("first").alias("component_id"))
-    groups = labels.select("bits", "label").join(first, "label").select("bits", "component_id")
-    return marked.join(groups, "bits").select(F.col("key").alias(key), "text_hash", "bits", "component_id")
+    groups = labels.select("bits", "label").join(first, "label").select("bits", "label", "component_id")
+    return marked.join(groups, "bits").select(F.col("key").alias(key), "text_hash", "bits", "label", "component_id")
 
 
 def drop_near_duplicates(
@@ -181,12 +181,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the smallest key, with all its columns.
 
-    Of rows that share that key, one stays.
+    Rows with equal keys but other texts, and rows without a key, are grouped
+    by their texts like any others.  Of rows equal in key and text, one stays.
     """
     found = near_duplicates(docs.select(key, text), key, text, shingle, max_distance)
-    keepers = found.groupBy("component_id").agg(F.min(F.struct(F.col(key), "text_hash")).alias("keep"))
-    same = docs[key].eqNullSafe(F.col("keep")[key]) & (F.xxhash64(docs[text]) == F.col("keep.text_hash"))
-    return docs.join(keepers.select("keep"), same, "left_semi").dropDuplicates([key])
+    keepers = found.groupBy("label").agg(
+        F.min(F.struct(F.col(key).isNull(), F.col(key).alias("key"), "text_hash")).alias("keep")
+    )
+    same = docs[key].eqNullSafe(F.col("keep.key")) & (F.xxhash64(docs[text]) == F.col("keep.text_hash"))
+    return docs.join(keepers.select("keep"), same, "left_semi").dropDuplicates([key, text])
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
