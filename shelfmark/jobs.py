@@ -195,6 +195,19 @@ def title_keyword_any_case(spark, tables_dir):
     return ca.title_keyword_any_case(books(spark, tables_dir))
 
 
+BOOKS_PER_LANGUAGE = "SELECT language, count(*) AS n_books FROM books GROUP BY language ORDER BY n_books DESC, language"
+
+
+def catalog_sql(spark, tables_dir, statement: str = BOOKS_PER_LANGUAGE):
+    """The result of a SQL statement of the caller's own on the catalog, which it finds under the name ``books``.
+
+    The name is set in a session of its own, so the caller's views stay as they are.
+    """
+    own = spark.newSession()
+    books(own, tables_dir).createOrReplaceTempView("books")
+    return own.sql(statement)
+
+
 def run_report(spark, tables_dir, name: str = "top_rated_prolific_publisher"):
     """Evaluate the report registered under ``name``; unknown names raise."""
     return rp.run_report(books(spark, tables_dir), name)
@@ -311,6 +324,10 @@ def price_history(spark, tables_dir):
     return la.price_history(read_table(spark, tables_dir, "volumes"))
 
 
+def catalog_versions(spark, tables_dir):
+    return la.catalog_versions(books(spark, tables_dir), read_table(spark, tables_dir, "volumes"))
+
+
 def rating_growth(spark, tables_dir):
     return la.rating_growth(read_table(spark, tables_dir, "volumes"))
 

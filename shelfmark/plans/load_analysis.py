@@ -7,12 +7,16 @@ it sits beside the analysis as ``*_SQL`` over views named after the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfmark.functions import normalize_text
+from shelfmark.operators.normalize import flatten
 from shelfmark.operators.ordered import changed_rows
-from shelfmark.schema import ARRIVAL_KEYS, OFFSET_LIMIT
+from shelfmark.operators.reject import TAGGED_VOLUMES_SQL
+from shelfmark.operators.upsert import fold_landed
+from shelfmark.plans.ingest import split_landed
+from shelfmark.schema import ARRIVAL_KEYS, OFFSET_LIMIT, UPDATED_COLUMNS
 from shelfmark.sources.pages import PAGE_KEYS, page_items
 
 
@@ -336,6 +340,55 @@ WHERE rn = 1 OR prev IS DISTINCT FROM struct_pack(list_price, retail_price, curr
 """
 
 
+def catalog_versions(books: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Every state each book has had in the catalog, with the loads between which it held.
+
+    A load overwrites title, authors, rating and ratings count with those of
+    the book's last accepted row.  So each load's rows are first reduced to one
+    per book, before any shuffle; a book then has at most one row per load to
+    put in order, however often it landed.  The stored row comes before all
+    loads and has no ``valid_from``.
+    """
+    landed = fold_landed(split_landed(flatten(volumes))[0], by=("batch_id",)).select(
+        F.col("_vid").alias("book_id"), F.col("batch_id").alias("valid_from"), *[F.col("_last")[c].alias(c) for c in UPDATED_COLUMNS]
+    )
+    stored = books.select("book_id", F.lit(None).cast("long").alias("valid_from"), *UPDATED_COLUMNS)
+    in_order = Window.partitionBy("book_id").orderBy(F.col("valid_from").asc_nulls_first())
+    values = F.struct(*UPDATED_COLUMNS)
+    # The first state has none before it, which differs from a state whose values are all NULL.
+    states = stored.unionByName(landed).withColumn("before", F.lag(values).over(in_order))
+    return (
+        states.filter(~F.equal_null("before", values))
+        .withColumn("version", F.row_number().over(in_order))
+        .withColumn("valid_to", F.lead("valid_from").over(in_order))
+        .select("book_id", "version", "valid_from", "valid_to", *UPDATED_COLUMNS)
+    )
+
+
+# DuckDB statement of every state each book has had.
+CATALOG_VERSIONS_SQL = f"""
+WITH accepted AS (
+  SELECT batch_id, search_key, start_index, position, book_id, book_title, book_authors,
+         CAST(averageRating AS DECIMAL(3,2)) AS averageRating, CAST(ratingsCount AS INTEGER) AS ratingsCount
+  FROM ({TAGGED_VOLUMES_SQL}) WHERE reason IS NULL),
+states AS (
+  SELECT book_id, NULL AS valid_from, book_title, book_authors, averageRating, ratingsCount FROM books
+  UNION ALL
+  SELECT book_id, batch_id, book_title, book_authors, averageRating, ratingsCount FROM accepted
+  QUALIFY row_number() OVER (PARTITION BY book_id, batch_id
+                             ORDER BY search_key DESC, start_index DESC, position DESC) = 1),
+compared AS (
+  SELECT *, row_number() OVER w AS nth,
+         lag(struct_pack(book_title, book_authors, averageRating, ratingsCount)) OVER w AS before
+  FROM states WINDOW w AS (PARTITION BY book_id ORDER BY valid_from NULLS FIRST))
+SELECT book_id, row_number() OVER w AS version, valid_from, lead(valid_from) OVER w AS valid_to,
+       book_title, book_authors, averageRating, ratingsCount
+FROM compared
+WHERE nth = 1 OR before IS DISTINCT FROM struct_pack(book_title, book_authors, averageRating, ratingsCount)
+WINDOW w AS (PARTITION BY book_id ORDER BY valid_from NULLS FIRST)
+"""
+
+
 def rating_growth(volumes: DataFrame) -> DataFrame:
     """Per volume: observations, first and last ratings count (missing = 0), gain and maximum.
 

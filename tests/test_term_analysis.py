@@ -1,4 +1,4 @@
-"""Term analyses, the work catalog and the catalog search, compared with DuckDB statements."""
+"""Term analyses, the work catalog, its versions and searches, compared with DuckDB statements."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ import pytest
 from shelfmark import jobs
 from shelfmark.plans import catalog_analysis as ca
 from shelfmark.plans import graphs as gr
+from shelfmark.plans import load_analysis as la
 from shelfmark.plans import term_analysis as ta
 
 from conftest import duck, rows_equal
@@ -20,6 +21,8 @@ CASES = {
     "backfill_search_keys": (jobs.backfill_search_keys, ta.BACKFILL_SEARCH_KEYS_SQL),
     "isbn_conflicts": (jobs.isbn_conflicts, ca.ISBN_CONFLICTS_SQL),
     "catalog_search": (jobs.catalog_search, ca.CATALOG_SEARCH_SQL),
+    "catalog_sql": (jobs.catalog_sql, jobs.BOOKS_PER_LANGUAGE),
+    "catalog_versions": (jobs.catalog_versions, la.CATALOG_VERSIONS_SQL),
     "work_catalog": (jobs.work_catalog, gr.WORK_CATALOG_SQL),
 }
 
@@ -36,3 +39,10 @@ def test_matches_duckdb(spark, data_root, folder, name):
 
 def test_a_query_without_words_finds_nothing(spark, data_root):
     assert jobs.catalog_search(spark, os.path.join(data_root, "odd"), "...").collect() == []
+
+
+def test_current_versions_are_the_loaded_catalog(spark, data_root):
+    tables = os.path.join(data_root, "odd")
+    columns = ["book_id", "book_title", "book_authors", "averageRating", "ratingsCount"]
+    current = jobs.catalog_versions(spark, tables).filter("valid_to IS NULL").select(columns)
+    assert sorted(map(str, current.collect())) == sorted(map(str, jobs.catalog_upsert(spark, tables).select(columns).collect()))
