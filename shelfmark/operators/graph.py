@@ -84,8 +84,7 @@ def component_sizes(labels: DataFrame) -> DataFrame:
 def coauthor_pagerank(
     incidence: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-5,
-    max_iterations: int = 500,
+    tolerance: float = 5e-5,
 ) -> DataFrame:
     """PageRank of names on the co-authorship graph, weighted by shared books.
 
@@ -98,12 +97,12 @@ def coauthor_pagerank(
 
     where S(book) is the sum of x over the book's names and n2(b) the number of
     b's books with another name.  Names with W = 0 spread their rank evenly
-    over all names.  Iterates from the uniform vector until the largest
-    relative change is below ``tolerance``.  Against a dense solve of the
-    catalogs here, the largest remaining relative error was about 0.7 times
-    the tolerance (7e-6 at the default), well inside 1e-4.  One aggregate per
-    round gives both the convergence test and the next round's dangling mass,
-    observed while the round is written.
+    over all names and receive nothing else, so their share is known at once.
+
+    No rank is off by more than ``tolerance`` of its value, whatever the graph:
+    links go both ways, so a round shrinks the largest change of rank / W by
+    the damping factor at least, which bounds all changes still to come.  For
+    the same reason the rounds grow only with the logarithm of the accuracy.
     Returns (name, rank) summing to 1.
     """
     stage = StageWriter(incidence.sparkSession, "pagerank")
@@ -119,34 +118,26 @@ def coauthor_pagerank(
         "name", F.coalesce("w", F.lit(0.0)).alias("w"), F.coalesce("n2", F.lit(0.0)).alias("n2")
     )
     links = multi.select("book", "name")
-    ranks = stage(static.select("name", F.lit(1.0 / n).alias("rank"), "w", "n2"))
-    dangling = ranks.filter(F.col("w") == 0).count() / n
-    for _ in range(max_iterations):
+    found = static.agg(F.count_if(F.col("w") == 0), F.sum("w")).first()
+    base = (1.0 - damping) / (n - damping * found[0]) if n else 0.0
+    # Without jumps, ranks would be in proportion to W: the nearest start.
+    start = F.when(F.col("w") > 0, F.col("w") * ((1.0 - found[0] * base) / (found[1] or 1.0))).otherwise(F.lit(base))
+    ranks = stage(static.select("name", start.alias("rank"), "w", "n2"))
+    while True:
         x = ranks.select("name", F.when(F.col("w") > 0, F.col("rank") / F.col("w")).otherwise(0.0).alias("x"))
         per_book = links.join(x, "name").groupBy("book").agg(F.sum("x").alias("s"))
         back = links.join(per_book, "book").groupBy("name").agg(F.sum("s").alias("back"))
-        base = (1.0 - damping) / n + damping * dangling / n
-        new = (
-            ranks.join(back, "name", "left")
-            .join(x, "name")
-            .select(
-                "name",
-                (
-                    F.lit(base)
-                    + F.lit(damping) * (F.coalesce("back", F.lit(0.0)) - F.col("n2") * F.col("x"))
-                ).alias("rank"),
-                "w",
-                "n2",
-                F.col("rank").alias("old"),
-            )
+        received = F.coalesce("back", F.lit(0.0)) - F.col("n2") * F.col("x")
+        new = ranks.join(back, "name", "left").join(x, "name").select(
+            "name", (F.lit(base) + F.lit(damping) * received).alias("rank"), "w", "n2", F.col("rank").alias("old")
         )
+        linked = F.col("w") > 0
         written, seen = stage.observed(
             new,
-            worst=F.max(F.abs(F.col("rank") - F.col("old")) / F.col("rank")),
-            dangling=F.coalesce(F.sum(F.when(F.col("w") == 0, F.col("rank"))), F.lit(0.0)),
+            change=F.max(F.when(linked, F.abs(F.col("rank") - F.col("old")) / F.col("w"))),
+            weight=F.max(F.when(linked, F.col("w") / F.col("rank"))),
         )
-        worst, dangling = seen["worst"], seen["dangling"]
+        stage.drop(stage.count - 2)
         ranks = written.drop("old")
-        if worst is None or worst < tolerance:
+        if seen["change"] is None or seen["change"] * seen["weight"] * damping / (1 - damping) <= tolerance:
             return ranks.select("name", "rank")
-    raise RuntimeError(f"PageRank did not converge in {max_iterations} rounds")

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfmark.session import StageWriter
+
 # Python task code here ships to executors by value, so they need not have
 # this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,16 +54,13 @@ _SUMMARY = T.StructType([T.StructField("item", T.StringType()), T.StructField("c
 
 def _misra_gries(k: int):
     def summarize(batches):
-        counts = None
+        counts, total = pd.Series(dtype="int64"), 0
         for b in batches:
-            vc = b["item"].value_counts()
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None:
-            return
-        total = int(counts.sum())
-        if len(counts) > k:
-            cut = counts.nlargest(k + 1).iloc[-1]
-            counts = counts[counts > cut] - cut
+            total += int(b["item"].count())
+            counts = counts.add(b["item"].value_counts(), fill_value=0)
+            if len(counts) > k:  # lowers over k counters at once, so all cuts together stay below total / k
+                cut = counts.nlargest(k + 1).iloc[-1]
+                counts = counts[counts > cut] - cut
         out = pd.DataFrame({"item": counts.index.astype(object), "c": counts.values.astype("int64")})
         # the partition's total occurrences travel on a row with a NULL item
         yield pd.concat([out, pd.DataFrame({"item": [None], "c": [total]})], ignore_index=True)
@@ -75,14 +74,17 @@ def heavy_hitters(items: DataFrame, support: float = 0.001, error: float = 0.000
     Every item with true count >= support*N is returned; none with count below
     (support - error)*N; the estimate is at most error*N below the true count.
     ``items`` has one column ``item``.  Each partition sends at most
-    ceil(1/error) + 1 rows to the shuffle, however skewed the items are.
+    ceil(1/error) + 1 rows to the shuffle, however skewed the items are.  The
+    summaries are written, as both the counts and N come from them.
     """
     k = math.ceil(1 / error)
     summaries = items.select(F.col("item").cast("string")).mapInPandas(_misra_gries(k), _SUMMARY)
+    summaries, seen = StageWriter(items.sparkSession, "heavy-hitters").observed(
+        summaries, total=F.sum(F.when(F.col("item").isNull(), F.col("c")))
+    )
     merged = summaries.groupBy("item").agg(F.sum("c").alias("c"))
-    total = merged.filter(F.col("item").isNull()).select(F.sum("c")).scalar()
     return (
         merged.filter(F.col("item").isNotNull())
-        .filter(F.col("c") >= F.lit(support - error) * total)
+        .filter(F.col("c") >= F.lit((support - error) * (seen["total"] or 0)))
         .select("item", F.col("c").cast("double").alias("approx_count"))
     )
