@@ -12,12 +12,7 @@ from shelfmark.operators.sketches import approx_distinct, approx_quartiles, heav
 
 def approx_distinct_books_per_term(volumes: DataFrame) -> DataFrame:
     """Estimated distinct volume ids per search term (HyperLogLog, cheap on the hot term)."""
-    ids = volumes.filter(F.col("id").isNotNull()).select("search_key", "id")
-    counted = approx_distinct(ids, "search_key", "id", "approx_books")
-    terms = volumes.select("search_key").distinct()
-    return terms.join(counted, "search_key", "left").select(
-        "search_key", F.coalesce("approx_books", F.lit(0.0)).alias("approx_books")
-    )
+    return approx_distinct(volumes, "search_key", "id", "approx_books")
 
 
 def approx_distinct_authors_per_category(books: DataFrame) -> DataFrame:

@@ -197,13 +197,14 @@ WHERE s.active AND (ok.last_ok IS NULL OR ok.last_ok < t.latest - INTERVAL 30 DA
 
 def late_volume_rows(volumes: DataFrame, load_batches: DataFrame, hours: float = 24.0) -> DataFrame:
     """Landed volume rows that arrived more than ``hours`` after their load started."""
-    rows = _distinct_volumes(volumes, "id", "landed_at")
+    rows = volumes.select(*ARRIVAL_KEYS, "id", "landed_at")
     delay = (F.unix_micros("landed_at") - F.unix_micros("started_at")) / F.lit(3.6e9)
     return (
         rows.join(load_batches.select("batch_id", "started_at"), "batch_id")
         .withColumn("delay_hours", delay)
         .filter(F.col("delay_hours") > hours)
         .select(*ARRIVAL_KEYS, "id", "landed_at", "started_at", "delay_hours")
+        .dropDuplicates(ARRIVAL_KEYS)
     )
 
 
@@ -445,7 +446,9 @@ def term_book_overlap(volumes: DataFrame, min_shared: int = 5, block: int = 64)
     with map-side partial aggregation.
     """
     pairs = volumes.filter(F.col("id").isNotNull()).select("search_key", "id").distinct()
-    sizes = pairs.groupBy("search_key").agg(F.count(F.lit(1)).alias("n"))
+    sizes = pairs.groupBy("search_key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_shared)
+    # Terms with fewer ids share too few with any other.
+    pairs = pairs.join(sizes, "search_key", "left_semi")
     spread = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("f"))
     blocks = F.greatest(F.lit(1), F.ceil(F.col("f") / F.lit(block))).cast("int")
     tagged = pairs.join(spread, "id").select(

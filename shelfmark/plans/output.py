@@ -64,9 +64,10 @@ def read_csv(spark, path: str, schema: T.StructType) -> DataFrame:
 def run_all_reports(books: DataFrame, folder: str) -> DataFrame:
     """Evaluate every report over one cached scan and write each result as Parquet under its name.
 
+    The long texts that no report reads are not cached.
     Returns one row per report: its name, the folder written and the row count.
     """
-    cached = books.cache()
+    cached = books.drop("book_description", "industryIdentifiers", "imageLinks", "buyLink").cache()
     try:
         rows = []
         for name, report in REPORTS.items():
