@@ -28,18 +28,18 @@ MEASURES = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_r
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-#: Rates that have an upper limit: one measure divided by another, and the least distance between a group's upper quartile and its limit.
-#: Most documents have none of these faults, so their quartiles coincide and would leave no room at all.
+#: Rates that have an upper limit: one measure divided by another; how far the limit lies above the group's HIGH
+#: quantile, in distances from its median to there; and how many faults a document of median length may always have.
 RATES = {
-    "symbol_rate": ("n_symbols", "n_words", 0.2),
-    "dup_line_rate": ("n_dup_lines", "n_lines", 0.5),
-    "repeat_rate": ("n_repeat_words", "n_words", 0.35),
-    "word_length": ("word_chars", "n_words", 3.0),
+    "symbol_rate": ("n_symbols", "n_words", 8, 20),
+    "dup_line_rate": ("n_dup_lines", "n_lines", 8, 3),
+    "repeat_rate": ("n_repeat_words", "n_words", 20, 20),
+    "word_length": ("word_chars", "n_words", 8, 0),
 }
-#: A limit lies this many interquartile ranges above the upper quartile.
-FENCE = 3.0
+#: Fewer than one document in ten that passes the base limits may have a fault for the limit to ignore it.
+HIGH = 0.9
 #: Documents that a language and source need for limits of their own.
-MIN_GROUP = 200
+MIN_GROUP = 1000
 #: Size parameter of the sketches; ranks are off by about 0.2 %.
 SKETCH_K = 2048
 
@@ -84,33 +84,34 @@ def measures(text: str) -> Column:
 
 
 def rate(name: str) -> Column:
-    part, whole, _ = RATES[name]
-    return F.col(part) / F.col(whole)
+    part, whole, *_ = RATES[name]
+    return F.try_divide(part, whole)
 
 
 def limits(measured: DataFrame) -> DataFrame:
     """One row per language and source: ``lang``, ``source`` and the struct ``limit`` with a limit per rate.
 
     ``measured`` has ``lang``, ``source`` and the measures as columns.
-    Missing languages and sources are groups of their own.
+    Missing languages and sources are groups of their own.  Documents that
+    fail the base limits anyway do not count towards the others.
     """
-    rated = measured.filter(F.col("n_words") > 0).select(
-        "lang", "source", *[rate(name).alias(name) for name in RATES]
+    lengths = sorted({whole for _, whole, *_ in RATES.values()})
+    sketched = [*RATES, *lengths]
+    rated = measured.select(
+        "lang", "source", (~base_failed()).alias("sound"), *[rate(name).alias(name) for name in RATES], *[F.col(c).cast("double") for c in lengths]
     )
     own = rated.groupBy("lang", "source").agg(
-        F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(name, SKETCH_K).alias(name) for name in RATES]
+        F.count_if("sound").alias("n"), *[F.kll_sketch_agg_double(F.when(F.col("sound"), F.col(name)), SKETCH_K).alias(name) for name in sketched]
     )
-    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in RATES]]
+    merged = [F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in sketched]]
     by_lang = own.groupBy("lang").agg(*merged)
     overall = own.agg(*merged)
 
     def fences(sketches: DataFrame) -> Column:
         q = lambda name, rank: F.kll_sketch_get_quantile_double(name, F.lit(rank))
+        above = lambda name, fence: q(name, HIGH) + fence * (q(name, HIGH) - q(name, 0.5))
         return F.struct(
-            *[
-                (q(name, 0.75) + F.greatest(F.lit(FENCE) * (q(name, 0.75) - q(name, 0.25)), F.lit(room))).alias(name)
-                for name, (_, _, room) in RATES.items()
-            ]
+            *[F.greatest(above(name, fence), few / q(whole, 0.5)).alias(name) for name, (_, whole, fence, few) in RATES.items()]
         )
 
     enough = F.col("n") >= MIN_GROUP

@@ -188,7 +188,8 @@ def drop_near_duplicates(
     keepers = found.groupBy("label").agg(
         F.min(F.struct(F.col(key).isNull(), F.col(key).alias("key"), "text_hash")).alias("keep")
     )
-    same = docs[key].eqNullSafe(F.col("keep.key")) & (F.xxhash64(docs[text]) == F.col("keep.text_hash"))
+    keep = keepers["keep"]  # the documents may have a column of that name
+    same = docs[key].eqNullSafe(keep["key"]) & (F.xxhash64(docs[text]) == keep["text_hash"])
     return docs.join(keepers.select("keep"), same, "left_semi").dropDuplicates([key, text])
 
 
