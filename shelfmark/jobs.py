@@ -23,6 +23,7 @@ from shelfmark.plans import ingest as _ingest
 from shelfmark.plans import learning as ml
 from shelfmark.plans import load_analysis as la
 from shelfmark.plans import reports as rp
+from shelfmark.plans import sync as _sync
 from shelfmark.plans import term_analysis as ta
 from shelfmark.session import join_path, run_folder
 from shelfmark.streaming import streams as st
@@ -255,6 +256,17 @@ def resume_ingest_after_stop(spark, tables_dir, state: str | None = None):
     )
 
 
+def sync_catalog(spark, tables_dir, place: str | None = None):
+    """One catalog kept up to date from both feeds. Name the same ``place`` folder again to go on from it."""
+    return _sync.sync_catalog(
+        spark,
+        place or run_folder(spark, "sync_catalog"),
+        books(spark, tables_dir),
+        read_table(spark, tables_dir, "volumes"),
+        read_table(spark, tables_dir, "result_pages"),
+    )
+
+
 def catalog_snapshot_diff(spark, tables_dir):
     b = books(spark, tables_dir)
     new = _ingest.load_volumes(b, read_table(spark, tables_dir, "volumes")).catalog

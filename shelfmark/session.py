@@ -51,6 +51,12 @@ def read_if_present(spark: SparkSession, path: str, schema: str):
         return None
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made in this run."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 class StageWriter:
     """Cuts lineage by writing intermediate tables under one run folder and reading them back.
 
@@ -80,8 +86,7 @@ class StageWriter:
 
     def drop(self, stage: int) -> None:
         """Delete the written stage number ``stage``."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self._path(stage))
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        remove_folder(self.spark, self._path(stage))
 
     def _path(self, stage: int) -> str:
         return join_path(self.folder, f"stage-{stage:05d}")
