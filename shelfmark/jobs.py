@@ -30,7 +30,7 @@ from shelfmark.streaming import streams as st
 from shelfmark.sources.catalog import catalog_scan as _scan
 from shelfmark.sources.catalog import create_catalog
 from shelfmark.sources.pages import page_items as _page_items
-from shelfmark.sources.search import RecordedResponses, fetch_and_store
+from shelfmark.sources.search import replay_and_store
 from shelfmark.sources.tables import read_table, table_path
 
 
@@ -454,10 +454,11 @@ def description_topic_clusters(spark, tables_dir):
 
 # ---------------------------------------------------------------- search service
 def fetch_search_pages(spark, tables_dir, batch_id: int = 0):
-    """Fetch pages for every active term, replaying the folder's recorded responses; saved first."""
-    transport = RecordedResponses(table_path(tables_dir, "result_pages"))
+    """Every active term's pages, replayed from the folder's latest stored load of the term and saved."""
     out = join_path(run_folder(spark, "fetch_search_pages"), "result_pages")
-    return fetch_and_store(read_table(spark, tables_dir, "search_terms"), transport, batch_id, out)
+    return replay_and_store(
+        read_table(spark, tables_dir, "search_terms"), read_table(spark, tables_dir, "result_pages"), batch_id, out
+    )
 
 
 # ---------------------------------------------------------------- loader steps and table setup

@@ -39,29 +39,34 @@ DISCARD, STOP, OK = 0, 1, 2
 FAILED, REFUSED, COMPLETE, MISSING = "failed", "refused", "complete", "missing"
 
 
-def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with ``items`` (raw JSON per item) and an outcome ``kind``; copies are kept.
+def judge_pages(pages: DataFrame) -> DataFrame:
+    """Pages with an outcome ``kind`` and their ``items`` as parsed values; copies and bodies are kept.
 
-    Spark's JSON reader also takes empty bodies, single quotes and text after
-    the value.  So the body is judged as the only element of a JSON array.
+    The body is parsed as the only element of a JSON array, so empty bodies and
+    text after the value are not valid.
     """
-    parsed = pages.withColumn("_p", F.from_json("body", BODY_SCHEMA, _JSON_OPTIONS)).withColumn(
-        "_v", F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]")))
-    )
-    valid = F.coalesce(F.size(F.try_variant_get("_v", "$", "array<variant>")) == 1, F.lit(False))
-    has_items = F.try_variant_get("_v", "$[0].items", "array<variant>").isNotNull()
+    parsed = pages.withColumn("_v", F.try_parse_json(F.concat(F.lit("["), "body", F.lit("]"))))
+    one, two = (F.try_variant_get("_v", f"$[{i}]", "variant").isNotNull() for i in range(2))
     kind = (
-        F.when(F.col("status").isNull() | ~valid, F.lit(DISCARD))
+        F.when(F.col("status").isNull() | ~F.coalesce(one & ~two, F.lit(False)), F.lit(DISCARD))
         .when(F.col("status") != 200, F.lit(STOP))
         .otherwise(F.lit(OK))
     )
-    items = F.coalesce(F.when(has_items, F.col("_p.items")), F.array().cast("array<string>"))
-    return parsed.select(*pages.columns, kind.alias("kind"), items.alias("items")).drop("body")
+    items = F.coalesce(F.try_variant_get("_v", "$[0].items", "array<variant>"), F.array().cast("array<variant>"))
+    return parsed.select(*pages.columns, kind.alias("kind"), items.alias("items"))
+
+
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Pages with ``items`` (raw JSON per item) and an outcome ``kind``; copies are kept."""
+    raw = F.from_json("body", BODY_SCHEMA, _JSON_OPTIONS)["items"]
+    items = F.when(F.size("items") > 0, raw).otherwise(F.array().cast("array<string>"))
+    return judge_pages(pages).withColumn("items", items).drop("body")
 
 
 def page_ids(pages: DataFrame) -> DataFrame:
-    """``parse_pages`` with each item cut down to its id."""
-    return parse_pages(pages).withColumn("items", F.transform("items", lambda item: F.get_json_object(item, "$.id")))
+    """``parse_pages`` with each item cut down to its id; bodies are parsed once."""
+    ids = F.transform("items", lambda item: F.try_variant_get(item, "$.id", "string"))
+    return judge_pages(pages).withColumn("items", ids).drop("body")
 
 
 def walk_pages(summaries: Column, offset_limit: int = OFFSET_LIMIT) -> Column:

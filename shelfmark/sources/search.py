@@ -8,7 +8,8 @@ run a task again, so callers save the pages (``fetch_and_store``) before
 using them.
 
 The transport is an argument: ``HttpTransport`` calls the service with a key
-taken from configuration, ``RecordedResponses`` replays stored result pages.
+taken from configuration.  ``replay_pages`` takes the responses from stored
+pages instead, as a join without any request.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmark.schema import OFFSET_LIMIT, RESULT_PAGES_SCHEMA
+from shelfmark.sources.pages import FAILED, REFUSED, judge_pages, page_summary, walk_pages
 
 # Task code ships to executors by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,34 +59,6 @@ class HttpTransport:
             return None, None, type(e).__name__
 
 
-class RecordedResponses:
-    """Replays the latest stored load of each term from a ``result_pages`` Parquet table."""
-
-    def __init__(self, path: str):
-        self.path = path
-        self._cache: dict = {}
-
-    def _pages(self, term: str) -> dict:
-        if term not in self._cache:
-            import pyarrow.dataset as ds
-
-            table = ds.dataset(self.path, format="parquet").to_table(
-                columns=["batch_id", "start_index", "status", "body", "error"],
-                filter=ds.field("search_key") == term,
-            )
-            rows = table.to_pylist()
-            latest = max((r["batch_id"] for r in rows), default=None)
-            self._cache = {
-                term: {
-                    r["start_index"]: (r["status"], r["body"], r["error"]) for r in rows if r["batch_id"] == latest
-                }
-            }
-        return self._cache[term]
-
-    def __call__(self, term: str, start: int, size: int, lang: str | None):
-        return self._pages(term).get(start, (None, None, "no recorded response"))
-
-
 def _ends(status, body, size: int) -> bool:
     if status is None or body is None or status != 200:
         return True
@@ -130,13 +104,45 @@ def fetch_search_pages(
     )
     tasks = tasks or search_terms.sparkSession.sparkContext.defaultParallelism
     active = active.repartition(tasks, "term_id")
-    schema = RESULT_PAGES_SCHEMA.fields
     fetched_schema = ", ".join(
-        f"{f.name} {f.dataType.simpleString()}" for f in schema if f.name != "page_id"
+        f"{f.name} {f.dataType.simpleString()}" for f in RESULT_PAGES_SCHEMA.fields if f.name != "page_id"
+    )
+    return _with_page_id(active.mapInPandas(_fetcher(transport, batch_id, offset_limit), fetched_schema))
+
+
+def _with_page_id(pages: DataFrame) -> DataFrame:
+    page_id = F.xxhash64("batch_id", "search_key", "start_index").alias("page_id")
+    return pages.select(page_id, *[c for c in RESULT_PAGES_SCHEMA.names if c != "page_id"])
+
+
+def replay_pages(
+    search_terms: DataFrame, result_pages: DataFrame, batch_id: int, offset_limit: int = OFFSET_LIMIT
+) -> DataFrame:
+    """The responses of each active term's latest stored load, as pages of the load ``batch_id``.
+
+    A term's pages end with the first that ends it, as when they are fetched;
+    pages stored after that one, and copies, are left out.  A term without
+    stored pages has none here.  Bodies are shuffled once, by term and offset;
+    the stop rules run on a small summary of each page.
+    """
+    active = search_terms.filter(F.col("active") & (F.col("max_results") >= 1)).select("search_key").distinct()
+    latest = result_pages.groupBy("search_key").agg(F.max("batch_id").alias("batch_id")).join(active, "search_key")
+    recorded = result_pages.join(latest, ["search_key", "batch_id"], "left_semi")
+    walks = (
+        judge_pages(recorded)
+        .groupBy("search_key")
+        .agg(walk_pages(F.collect_list(page_summary()), offset_limit).alias("walk"))
     )
-    pages = active.mapInPandas(_fetcher(transport, batch_id, offset_limit), fetched_schema)
-    page_id = F.xxhash64("batch_id", "search_key", "start_index")
-    return pages.select(page_id.alias("page_id"), *[f.name for f in schema if f.name != "page_id"])
+    last = F.when(F.col("walk.reason").isin(FAILED, REFUSED), F.array("walk.next")).otherwise(F.array().cast("array<int>"))
+    asked = walks.select("search_key", F.explode(F.concat("walk.kept", last)).alias("start_index"))
+    replayed = recorded.join(asked, ["search_key", "start_index"], "left_semi").dropDuplicates(["search_key", "start_index"])
+    return _with_page_id(replayed.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+
+
+def replay_and_store(search_terms: DataFrame, result_pages: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Replay stored pages and save them to ``path``; returns the saved pages."""
+    replay_pages(search_terms, result_pages, batch_id).write.mode("errorifexists").parquet(path)
+    return search_terms.sparkSession.read.schema(RESULT_PAGES_SCHEMA).parquet(path)
 
 
 def fetch_and_store(search_terms: DataFrame, transport, batch_id: int, path: str, **kw) -> DataFrame:

@@ -6,10 +6,11 @@ import json
 import os
 import sys
 
+import pytest
 from pyspark import cloudpickle
 
 from shelfmark.schema import SEARCH_TERMS_SCHEMA
-from shelfmark.sources.search import RecordedResponses, fetch_and_store, fetch_search_pages
+from shelfmark.sources.search import fetch_and_store, fetch_search_pages, replay_and_store
 from shelfmark.sources.tables import read_table
 
 # The scripted transport below runs inside Python workers.
@@ -54,13 +55,39 @@ def test_requests_stop_at_each_end(spark):
     assert "off" not in got
 
 
-def test_replay_of_recorded_pages(spark, data_root, scratch):
-    tables = os.path.join(data_root, "sf0.01")
-    terms = read_table(spark, tables, "search_terms")
-    saved = fetch_and_store(
-        terms, RecordedResponses(os.path.join(tables, "result_pages.parquet")), 1, os.path.join(scratch, "p")
+class Recorded:
+    """A transport answering from the given stored pages of each term's latest load."""
+
+    def __init__(self, pages):
+        self.pages = pages
+
+    def __call__(self, term, start, size, lang):
+        return self.pages[term].get(start, (200, json.dumps({"items": []}), "not stored"))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_replayed_pages_are_those_that_requests_would_get(spark, data_root, scratch, folder):
+    tables = os.path.join(data_root, folder)
+    terms, pages = read_table(spark, tables, "search_terms"), read_table(spark, tables, "result_pages")
+    saved = replay_and_store(terms, pages, 1, os.path.join(scratch, "replayed")).collect()
+    assert len(saved) > 0
+    assert {r.batch_id for r in saved} == {1}
+    assert len({(r.search_key, r.start_index) for r in saved}) == len(saved)
+
+    stored = {}
+    for r in sorted(pages.collect(), key=lambda r: r.batch_id):
+        batch, found = stored.get(r.search_key, (None, {}))
+        found = found if batch == r.batch_id else {}
+        found[r.start_index] = (r.status, r.body, r.error, r.max_results)
+        stored[r.search_key] = (r.batch_id, found)
+    script = {term: {at: x[:3] for at, x in found.items()} for term, (_, found) in stored.items()}
+    # request pages of the size that was stored
+    sizes = {term: next(iter(found.values()))[3] for term, (_, found) in stored.items()}
+    asked = spark.createDataFrame(
+        [(t.term_id, t.search_key, sizes[t.search_key], None, t.active, None)
+         for t in terms.collect() if t.search_key in sizes and t.max_results and t.max_results >= 1],
+        SEARCH_TERMS_SCHEMA,
     )
-    rows = saved.collect()
-    assert len(rows) > 0
-    assert {r.batch_id for r in rows} == {1}
-    assert len({(r.search_key, r.start_index) for r in rows}) == len(rows)
+    fetched = fetch_and_store(asked, Recorded(script), 1, os.path.join(scratch, "fetched")).collect()
+    want = {(r.search_key, r.start_index, r.status, r.body) for r in fetched if r.error != "not stored"}
+    assert {(r.search_key, r.start_index, r.status, r.body) for r in saved} == want
