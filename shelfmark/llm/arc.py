@@ -30,6 +30,9 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 #: Records leave a task in batches of about this many bytes.
 BATCH_BYTES = 4 << 20
 
+#: Fields of a header line in version 1 of the format.
+LEAST_FIELDS = 5
+
 ARC_FIELDS = {
     "record_id": pa.string(),
     "type": pa.string(),
@@ -66,33 +69,38 @@ def _sha1(data: bytes) -> str:
 def parse_arc(name: str, data: bytes) -> Iterator[tuple]:
     """The records of one ARC file, as rows of ``ARC_FIELDS``.
 
-    The version block becomes a warcinfo record.  A URL may contain spaces, so
-    header lines are split from the right.  Lines that are no header are skipped.
+    The version block becomes a warcinfo record.  Its second line names the
+    fields; both versions begin with URL, address, date and type and end with the
+    length, so only their number matters.  Without that line there are five.  A URL may
+    contain spaces, so header lines are split from the right.  Lines that are no
+    header are skipped; an empty file has no records.
     """
-    fields: list[str] = []
+    fields = LEAST_FIELDS
     at = 0
     while at < len(data):
         end = data.find(b"\n", at)
         end = len(data) if end < 0 else end
         line = data[at:end].decode("utf-8", "replace").rstrip("\r")
-        parts = line.rsplit(" ", len(fields) - 1 if fields else 4)
-        if not parts[-1].isdecimal() or (fields and len(parts) < len(fields)):
+        about = line.startswith("filedesc://")
+        parts = line.split(" ") if about else line.rsplit(" ", fields - 1)
+        if not parts[-1].isdecimal() or len(parts) < (LEAST_FIELDS if about else fields):
             at = end + 1
             continue
         block = data[end + 1 : end + 1 + int(parts[-1])]
-        values = dict(zip(fields or ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"], parts))
-        if line.startswith("filedesc://"):
-            kind, fields = "warcinfo", block.decode("utf-8", "replace").splitlines()[1].split(" ")
+        url, ip, date, mime = parts[:4]
+        if about:
+            kind, names = "warcinfo", block.decode("utf-8", "replace").splitlines()[1:2]
+            fields = max(LEAST_FIELDS, len(names[0].split())) if names else LEAST_FIELDS
         else:
             kind = "response" if block.startswith(b"HTTP/") else "resource"
-        head, d = _head_bytes(block), values["Archive-date"].ljust(14, "0")
+        head, d = _head_bytes(block), date.ljust(14, "0")
         yield (
             f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}>",
             kind,
-            values["URL"],
-            values["IP-address"],
+            url,
+            ip,
             f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z",
-            values["Content-type"],
+            mime,
             _sha1(block[head:]),
             head,
             len(block) - head,

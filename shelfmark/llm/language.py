@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfmark.sources.tables import table_path
@@ -86,25 +86,28 @@ def fit(present: np.ndarray, langs: list[str], landmarks: int = LANDMARKS, ridge
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", sample: int = SAMPLE) -> Model | None:
-    """Learn from about ``sample`` texts per language of a labelled table, or None if it has none.
+    """Learn from up to ``sample`` different texts per language of a labelled table, or None if it has none.
 
-    The driver holds their n-grams, three kilobytes a text, whatever their length.
+    They are the texts with the lowest hashes, so copies of a text count once and
+    every language is learned.  The driver holds their n-grams, three kilobytes a
+    text, whatever their length.
     """
     rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}")).select(
-        F.col(lang).alias("lang"), F.col(text).alias("text")
+        F.col(lang).alias("lang"), F.col(text).alias("text"), F.xxhash64(text, F.lit("sample")).alias("order")
     )
-    counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()
-    if not counts:
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
+    lowest = rows.select("lang", "order").distinct().withColumn("place", place).filter(F.col("place") <= sample)
+    limits = lowest.groupBy("lang").agg(F.max("order").alias("limit")).collect()
+    if not limits:
         return None
-    share = F.create_map(*[x for r in counts for x in (F.lit(r["lang"]), F.lit(sample / r["n"]))])
+    limit = F.create_map(*[F.lit(x) for r in limits for x in (r["lang"], r["limit"])])
 
     @F.arrow_udf("binary")
     def packed(texts: pa.Array) -> pa.Array:
         found = (grams(t.as_py()) for t in texts)
         return pa.array([None if g is None else np.packbits(g).tobytes() for g in found], pa.binary())
 
-    order = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_003))
-    chosen = rows.withColumn("order", order).filter(F.col("order") < share[F.col("lang")] * 1_000_003)
+    chosen = rows.filter(F.col("order") <= limit[F.col("lang")]).groupBy("lang", "order").agg(F.first("text").alias("text"))
     found = sorted((r for r in chosen.select("order", "lang", packed("text").alias("g")).collect() if r["g"]), key=tuple)
     if not found:
         return None

@@ -139,7 +139,8 @@ def scan_history(versions: DataFrame, ledger: str, rules: list[Rule] = RULES) ->
     """Add ``spans`` to every version: what the current rules find in its text, by start and then by rule.
 
     A span is (start, kind, end): code points with the end exclusive, and
-    ``kind`` the rule's place in ``rules``.  All other columns stay.
+    ``kind`` the rule's place in ``rules``.  ``text`` goes, and so does an earlier
+    column ``spans``; all other columns stay, whatever their names.
     """
     extend_ledger(versions, ledger, rules)
     current = F.create_map(*[x for i, rule in enumerate(rules) for x in (F.lit(rule.name), F.lit(i))])
@@ -157,9 +158,9 @@ def scan_history(versions: DataFrame, ledger: str, rules: list[Rule] = RULES) ->
             ).alias("_spans"),
         )
     )
-    addressed = versions.withColumn("_blob", _address(F.coalesce("text", F.lit(""))))
-    kept = [versions[c] for c in versions.columns if c not in ("text", "spans")]
-    return addressed.select(*kept, "_blob").join(by_blob, "_blob").drop("_blob").withColumnRenamed("_spans", "spans")
+    kept = F.struct(*[versions[c] for c in versions.columns if c not in ("text", "spans")])
+    addressed = versions.select(kept.alias("version"), _address(F.coalesce("text", F.lit(""))).alias("_blob"))
+    return addressed.join(by_blob, "_blob").select("version.*", F.col("_spans").alias("spans"))
 
 
 def written(spans: Column, rules: list[Rule] = RULES) -> Column:
