@@ -60,6 +60,13 @@ def fold_landed(accepted_rows: DataFrame, by: tuple[str, ...] = ()) -> DataFrame
     )
 
 
+def fold_again(folded: DataFrame) -> DataFrame:
+    """Per id the first and the last of rows folded load by load."""
+    return folded.groupBy("_vid").agg(
+        F.min_by("_first", "_first_seq").alias("_first"), F.max_by("_last", "_last_seq").alias("_last")
+    )
+
+
 def _merged_columns(known, landed) -> list:
     """Catalog columns of a joined row: stored row first, landed first row for new ids, last row's updates."""
     out = []

@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 import brute_force as bf
 from shelfmark.operators.normalize import normalize_volumes
@@ -128,6 +129,44 @@ def test_resume_after_stop_equals_one_run(spark, data_root, scratch):
     assert again.exceptAll(final).count() == 0
 
 
+def test_many_small_loads_write_few_snapshots(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    books = catalog_scan(spark, os.path.join(tables, "books.parquet"))
+    vols = read_table(spark, tables, "volumes").withColumn("batch_id", F.col("batch_id") * 5 + F.col("position") % 5)
+    state = os.path.join(scratch, "state")
+    n_loads, n_rows = vols.select("batch_id").distinct().count(), vols.count()
+    ingest.resume_ingest(spark, books, vols, state, stop_after=2)
+    # made up for the test: a marker that a stop cut short
+    with open(os.path.join(state, "applied", "00000002-stopped.json"), "w") as half:
+        half.write('{"step": 2, "batch_id": 1')
+    final = ingest.resume_ingest(spark, books, vols, state)
+    whole = ingest.load_volumes(books, vols).catalog
+    assert final.exceptAll(whole).count() == whole.exceptAll(final).count() == 0
+    assert len([m for m in os.listdir(os.path.join(state, "applied")) if m.endswith(".json")]) == n_loads + 1
+    assert len(os.listdir(os.path.join(state, "snapshots"))) <= 2 + n_rows / books.count() < n_loads
+
+
+def test_loads_since_the_last_snapshot_count_after_a_stop(spark, data_root, scratch, monkeypatch):
+    tables = os.path.join(data_root, "sf0.001")
+    books = catalog_scan(spark, os.path.join(tables, "books.parquet"))
+    vols = read_table(spark, tables, "volumes").withColumn("batch_id", F.col("batch_id") * 5 + F.col("position") % 5)
+    state, write = os.path.join(scratch, "state"), ingest.write_text
+
+    def stopping(spark, path, text):
+        if "/00000003-" in path:
+            raise KeyboardInterrupt
+        write(spark, path, text)
+
+    monkeypatch.setattr(ingest, "write_text", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        ingest.resume_ingest(spark, books, vols, state)
+    monkeypatch.undo()
+    final = ingest.resume_ingest(spark, books, vols, state)
+    whole = ingest.load_volumes(books, vols).catalog
+    assert final.exceptAll(whole).count() == whole.exceptAll(final).count() == 0
+    assert len(os.listdir(os.path.join(state, "applied"))) >= vols.select("batch_id").distinct().count()
+
+
 # ---------------------------------------------------------------- hand-built cases
 def _page(batch, term, start, status, items=None, body=None, size=40):
     if body is None and status is not None and items is not None:
