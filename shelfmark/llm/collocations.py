@@ -4,7 +4,9 @@ Sequences are counted length by length as stripes: each prefix keys the counts
 of the words that follow it.  A stripe gives the counts of all its prefix's
 extensions, and its largest count tells whether the prefix only ever occurs
 inside one of them.  A sequence is only counted if the two sequences one word
-shorter inside it are frequent themselves.
+shorter inside it are frequent themselves.  Texts are split into words once to
+count these and once to encode the frequent ones; all longer sequences are
+counted on the encoded texts.
 
 Words and sequences are 64-bit numbers until the end; those of different
 languages differ, so no language needs a pass of its own.
@@ -72,22 +74,43 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), number, pa.array(word, pa.string()), pa.array(a, pa.int64())], ["lang", "number", "word", "a"])
 
 
-def _stripes(length: int, frequent):
-    """Count the sequences of ``length`` words in each batch as stripes (prefix, next, a).
+def _encoded(frequent):
+    """Each text as the numbers of its words, with one 0 for every break and run of words that are not frequent, and at the end.
 
-    ``frequent`` holds the sorted numbers of the frequent sequences one word shorter, or None if all may be.
+    ``frequent`` holds the sorted numbers of the frequent words, or None if all may be.
     """
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[str, _Numbers] = {}
-        known = frequent.value if frequent else None
         for batch in batches:
-            tokens = []
+            tokens, ends = [], []
             for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
                 number = numbers.setdefault(lang, _Numbers(lang))
                 tokens += [number[w] for w in TOKENS.findall(text.encode().lower())]
+                ends.append(len(tokens))
                 tokens.append(0)
             words = np.array(tokens, np.uint64)
+            if frequent and len(frequent.value):
+                known = frequent.value
+                words[known[np.minimum(np.searchsorted(known, words), len(known) - 1)] != words] = 0
+            kept = (words != 0) | np.append(True, words[:-1] != 0)[: len(words)]
+            kept[ends] = True
+            offsets = np.append(0, np.cumsum(kept)[ends]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[kept].view(np.int64)))], ["words"])
+
+    return encoded
+
+
+def _stripes(length: int, frequent):
+    """Count the sequences of ``length`` words in each batch of encoded texts as stripes (prefix, next, a).
+
+    ``frequent`` holds the sorted numbers of the frequent sequences one word shorter, or None if all may be.
+    """
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = frequent.value if frequent else None
+        for batch in batches:
+            words = batch.column(0).flatten().to_numpy().view(np.uint64)
             shorter, whole = words, words != 0
             for more in range(1, length - 1):
                 shorter, whole = _extended(shorter[:-1], words[more:]), whole[:-1] & (words[more:] != 0)
@@ -162,17 +185,22 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", min_co
     words = words.filter(F.col("a") >= min_count)
     found = words.select(F.array("number").alias("words"), F.col("number").alias("id"), "a", "lang")
     levels = [found]
+    frequent = _sent(spark, found, "id")
+    encoded = stage(texts.mapInArrow(_encoded(frequent), "words array<long>"))
     for length in range(2, MAX_WORDS + 1):
-        frequent = _sent(spark, levels[-1], "id")
+        if length > 2:
+            frequent = _sent(spark, levels[-1], "id")
         if frequent and not len(frequent.value):
             break
-        stripes = texts.mapInArrow(_stripes(length, frequent), "prefix long, next array<long>, a array<long>")
+        # the encoded texts hold frequent words only
+        stripes = encoded.mapInArrow(_stripes(length, frequent if length > 2 else None), "prefix long, next array<long>, a array<long>")
         merged = stripes.select("prefix", F.inline(F.arrays_zip("next", "a"))).groupBy("prefix", "next").agg(F.sum("a").alias("a"))
         merged = merged.filter(F.col("a") >= min_count)
         before = levels[-1].select(F.col("id").alias("prefix"), "words", "lang")
         longer = merged.join(before, "prefix").select(F.array_append("words", F.col("next")).alias("words"), "a", "lang")
         longer = longer.withColumn("cuts", F.arrow_udf(_cuts, CUTS)("words"))
         levels.append(stage(longer.select("words", F.element_at("cuts", -1)["first"].alias("id"), "a", "lang", "cuts")))
+    stage.drop(1)
     counts = levels[0].select("id", "a")
     for level in levels[1:]:
         counts = counts.union(level.select("id", "a"))

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from shelfmark.llm.collocations import collocations
+from shelfmark.llm.collocations import _encoded, _Numbers, collocations
 from shelfmark.llm.hard_negatives import mine
 from shelfmark.llm.vector_duplicates import similar_vectors
 
@@ -87,5 +89,15 @@ def test_phrases_equal_those_of_a_full_count(spark, least, top):
     assert sorted(map(tuple, got)) == _best_phrases(rows, least, top)
 
 
+def test_encoded_texts_keep_frequent_words_and_breaks():
+    texts = pa.RecordBatch.from_pydict({"lang": ["en"] * 4, "text": ["a rare rarer b, A", "", "x y", "b"]})
+    number = _Numbers("en")
+    frequent = SimpleNamespace(value=np.sort(np.array([number[b"a"], number[b"b"]], np.uint64)))
+    (batch,) = _encoded(frequent)(iter([texts]))
+    a, b = np.array([number[b"a"], number[b"b"]], np.uint64).view(np.int64).tolist()
+    # one 0 parts what stands on either side of rare words and breaks, and ends each text
+    assert batch.column(0).to_pylist() == [[a, 0, b, 0, a, 0], [0], [0], [b, 0]]
+
+
 def test_no_texts_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([(None, None)], "lang string, text string")).collect() == []
