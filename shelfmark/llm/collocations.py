@@ -32,8 +32,10 @@ MIN_COUNT = 100
 TOP = 2000
 #: Numbers of frequent sequences are sent to every task up to this many (32 MB); beyond it, longer sequences are counted unfiltered.
 MAX_SENT = 4_000_000
-#: Words whose numbers a task remembers.
-MAX_KNOWN = 1_000_000
+#: Different words that a task counts, or whose numbers it remembers, before it starts afresh.
+MAX_KNOWN = 250_000
+#: Words that a task encodes or sorts at once; only a longer text takes more memory.
+WORDS_AT_ONCE = 2_000_000
 #: Tasks that rank one language's sequences before its best are ranked together.
 SALTS = 64
 TOKENS = re.compile(rb"[.,;:!?\x0a-\x0d]+|[^ \t.,;:!?\x0a-\x0d]+")
@@ -53,25 +55,33 @@ class _Numbers(dict):
         self.seed = xxh64_intdigest(lang)
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > MAX_KNOWN:
-            self.clear()
         number = self[word] = 0 if word[0] in b".,;:!?\n\v\f\r" else xxh64_intdigest(word, self.seed) or 1
         return number
 
 
+def _counted(counts: dict[str, Counter]) -> Iterator[pa.RecordBatch]:
+    for lang, found in counts.items():
+        number = _Numbers(lang)
+        words = [w for w in found if number[w]]
+        numbers = pa.array(np.array([number[w] for w in words], np.uint64).view(np.int64))
+        columns = [pa.array([lang] * len(words), pa.string()), numbers, pa.array([w.decode() for w in words], pa.string())]
+        yield pa.RecordBatch.from_arrays([*columns, pa.array([found[w] for w in words], pa.int64())], ["lang", "number", "word", "a"])
+
+
 def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of single words (lang, number, word, a) of each batch."""
+    """Counts of single words (lang, number, word, a); a word has a row for each time that the task started afresh."""
+    counts: dict[str, Counter] = {}
+    held = 0
     for batch in batches:
-        counts: dict[str, Counter] = {}
-        for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-            counts.setdefault(lang, Counter()).update(TOKENS.findall(text.encode().lower()))
-        rows = []
-        for lang, found in counts.items():
-            number = _Numbers(lang)
-            rows += [(lang, number[w], w.decode(), a) for w, a in found.items() if number[w]]
-        lang, number, word, a = zip(*rows) if rows else ([],) * 4
-        number = pa.array(np.array(number, np.uint64).view(np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(lang, pa.string()), number, pa.array(word, pa.string()), pa.array(a, pa.int64())], ["lang", "number", "word", "a"])
+        for lang, text in zip(*batch.columns):
+            found = counts.setdefault(lang.as_py(), Counter())
+            held -= len(found)
+            found.update(TOKENS.findall(text.as_py().encode().lower()))
+            held += len(found)
+            if held > MAX_KNOWN:
+                yield from _counted(counts)
+                counts, held = {}, 0
+    yield from _counted(counts)
 
 
 def _encoded(frequent):
@@ -80,37 +90,57 @@ def _encoded(frequent):
     ``frequent`` holds the sorted numbers of the frequent words, or None if all may be.
     """
 
+    def kept(tokens: list[int], ends: list[int]) -> pa.RecordBatch:
+        words = np.array(tokens, np.uint64)
+        if frequent and len(frequent.value):
+            known = frequent.value
+            words[known[np.minimum(np.searchsorted(known, words), len(known) - 1)] != words] = 0
+        keep = (words != 0) | np.append(True, words[:-1] != 0)[: len(words)]
+        keep[ends] = True
+        offsets = np.append(0, np.cumsum(keep)[ends]).astype(np.int32)
+        return pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[keep].view(np.int64)))], ["words"])
+
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers: dict[str, _Numbers] = {}
+        tokens, ends, known = [], [], 0
         for batch in batches:
-            tokens, ends = [], []
-            for lang, text in zip(*(c.to_pylist() for c in batch.columns)):
-                number = numbers.setdefault(lang, _Numbers(lang))
-                tokens += [number[w] for w in TOKENS.findall(text.encode().lower())]
+            for lang, text in zip(*batch.columns):
+                number = numbers.setdefault(lang.as_py(), _Numbers(lang.as_py()))
+                known -= len(number)
+                tokens += [number[w] for w in TOKENS.findall(text.as_py().encode().lower())]
+                known += len(number)
                 ends.append(len(tokens))
                 tokens.append(0)
-            words = np.array(tokens, np.uint64)
-            if frequent and len(frequent.value):
-                known = frequent.value
-                words[known[np.minimum(np.searchsorted(known, words), len(known) - 1)] != words] = 0
-            kept = (words != 0) | np.append(True, words[:-1] != 0)[: len(words)]
-            kept[ends] = True
-            offsets = np.append(0, np.cumsum(kept)[ends]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[kept].view(np.int64)))], ["words"])
+                if known > MAX_KNOWN:
+                    numbers, known = {}, 0
+                if len(tokens) > WORDS_AT_ONCE:
+                    yield kept(tokens, ends)
+                    tokens, ends = [], []
+        if ends:
+            yield kept(tokens, ends)
 
     return encoded
 
 
+def _parts(texts: pa.ListArray) -> Iterator[np.ndarray]:
+    """The words of as many whole texts as hold ``WORDS_AT_ONCE``, or of one longer text."""
+    words, offsets = texts.values.to_numpy().view(np.uint64), texts.offsets.to_numpy()
+    start = 0
+    while start < len(texts):
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + WORDS_AT_ONCE, "right")) - 1)
+        yield words[offsets[start] : offsets[end]]
+        start = end
+
+
 def _stripes(length: int, frequent):
-    """Count the sequences of ``length`` words in each batch of encoded texts as stripes (prefix, next, a).
+    """Count the sequences of ``length`` words in encoded texts as stripes (prefix, next, a), part by part.
 
     ``frequent`` holds the sorted numbers of the frequent sequences one word shorter, or None if all may be.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value if frequent else None
-        for batch in batches:
-            words = batch.column(0).flatten().to_numpy().view(np.uint64)
+        for words in (part for batch in batches for part in _parts(batch.column(0))):
             shorter, whole = words, words != 0
             for more in range(1, length - 1):
                 shorter, whole = _extended(shorter[:-1], words[more:]), whole[:-1] & (words[more:] != 0)

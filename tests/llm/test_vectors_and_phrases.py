@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfmark.llm.collocations import _encoded, _Numbers, collocations
+from shelfmark.llm import collocations as phrases
+from shelfmark.llm.collocations import _encoded, _Numbers, _stripes, _words, collocations
 from shelfmark.llm.hard_negatives import mine
 from shelfmark.llm.vector_duplicates import similar_vectors
 
@@ -99,5 +100,30 @@ def test_encoded_texts_keep_frequent_words_and_breaks():
     assert batch.column(0).to_pylist() == [[a, 0, b, 0, a, 0], [0], [0], [b, 0]]
 
 
+def _numbered(batch):
+    number = _Numbers("en")
+    return [[int(np.uint64(number[w.encode()]).view(np.int64)) for w in t.split()] + [0] for t in batch["text"].to_pylist()]
+
+
+def test_tasks_hold_few_words_at_once_and_count_them_all(monkeypatch):
+    monkeypatch.setattr(phrases, "WORDS_AT_ONCE", 50)
+    monkeypatch.setattr(phrases, "MAX_KNOWN", 5)
+    texts = [" ".join("abcdefgh"[i % 8 :]) for i in range(100)] + ["a b " * 60]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * len(texts), "text": texts})
+    counts = list(_words(iter([batch])))
+    assert len(counts) > 10 and all(b.num_rows <= 5 + 8 for b in counts)
+    found = Counter()
+    for b in counts:
+        found.update(dict(zip(b["word"].to_pylist(), b["a"].to_pylist())))
+    assert found == Counter(w for t in texts for w in t.split())
+    encoded = list(_encoded(None)(iter([batch])))
+    assert len(encoded) > 5 and all(len(b["words"].values) <= 50 + 9 for b in encoded[:-1])
+    assert sum((b["words"].to_pylist() for b in encoded), []) == _numbered(batch)
+    whole = pa.RecordBatch.from_arrays([pa.concat_arrays([b["words"] for b in encoded])], ["words"])
+    stripes = list(_stripes(2, None)(iter([whole])))
+    assert len(stripes) > 5
+    assert sum(a for b in stripes for row in b["a"].to_pylist() for a in row) == sum(len(t.split()) - 1 for t in texts)
+
+
 def test_no_texts_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([(None, None)], "lang string, text string")).collect() == []
