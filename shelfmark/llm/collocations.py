@@ -34,7 +34,7 @@ TOP = 2000
 MAX_SENT = 4_000_000
 #: Different words that a task counts, or whose numbers it remembers, before it starts afresh.
 MAX_KNOWN = 250_000
-#: Words that a task encodes or sorts at once; only a longer text takes more memory.
+#: Words that a task sorts at once; it encodes an eighth as many at once.  Only a longer text takes more memory.
 WORDS_AT_ONCE = 2_000_000
 #: Tasks that rank one language's sequences before its best are ranked together.
 SALTS = 64
@@ -113,7 +113,7 @@ def _encoded(frequent):
                 tokens.append(0)
                 if known > MAX_KNOWN:
                     numbers, known = {}, 0
-                if len(tokens) > WORDS_AT_ONCE:
+                if len(tokens) > WORDS_AT_ONCE // 8:
                     yield kept(tokens, ends)
                     tokens, ends = [], []
         if ends:
@@ -148,16 +148,18 @@ def _stripes(length: int, frequent):
                 at = np.minimum(np.searchsorted(known, shorter), len(known) - 1)
                 whole = whole & (known[at] == shorter)
             starts = np.flatnonzero(whole[:-1] & whole[1:])
-            pairs = np.stack([shorter[starts], words[starts + length - 1]], axis=1)
-            order = np.lexsort(pairs.T[::-1])
-            pairs = pairs[order]
-            new = np.append(True, (pairs[1:] != pairs[:-1]).any(axis=1))[: len(pairs)]
+            prefix, following = shorter[starts], words[starts + length - 1]
+            del shorter, whole, starts  # a task's memory is bounded by the arrays it holds at once
+            order = np.lexsort((following, prefix))
+            prefix, following = prefix[order], following[order]
+            del order
+            new = np.append(True, (prefix[1:] != prefix[:-1]) | (following[1:] != following[:-1]))[: len(prefix)]
             firsts = np.flatnonzero(new)
-            prefix, following = pairs[firsts].T
-            a = np.diff(np.append(firsts, len(pairs)))
+            a = np.diff(np.append(firsts, len(prefix)))
+            prefix, following = prefix[firsts], following[firsts]
             stripes = np.flatnonzero(np.append(True, prefix[1:] != prefix[:-1])[: len(prefix)])
             offsets = pa.array(np.append(stripes, len(prefix)).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(offsets, pa.array(x.view(np.int64))) for x in (following.copy(), a.astype(np.int64))]
+            lists = [pa.ListArray.from_arrays(offsets, pa.array(x.view(np.int64))) for x in (following, a.astype(np.int64))]
             yield pa.RecordBatch.from_arrays([pa.array(prefix[stripes].view(np.int64)), *lists], ["prefix", "next", "a"])
 
     return counted

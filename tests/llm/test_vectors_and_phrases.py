@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from types import SimpleNamespace
 
@@ -125,5 +126,17 @@ def test_tasks_hold_few_words_at_once_and_count_them_all(monkeypatch):
     assert sum(a for b in stripes for row in b["a"].to_pylist() for a in row) == sum(len(t.split()) - 1 for t in texts)
 
 
+def test_sorting_sequences_takes_little_memory_a_word():
+    n = 200_000
+    words = pa.array(np.random.default_rng(0).integers(1, 1000, n))
+    batch = pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), words)], ["words"])
+    tracemalloc.start()
+    try:
+        list(_stripes(3, None)(iter([batch])))
+        assert tracemalloc.get_traced_memory()[1] < 70 * n
+    finally:
+        tracemalloc.stop()
+
+
 def test_no_texts_have_no_phrases(spark):
     assert collocations(spark.createDataFrame([(None, None)], "lang string, text string")).collect() == []
